@@ -297,3 +297,91 @@ def pending_recovery(pending: DataFrame, log: DataFrame, raw: DataFrame) -> Data
     return m.withColumn("action", action)
 
 
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the exported tables for the standard runs in ``eventyard.jobs``.
+
+PARTITION_COVERAGE_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2024-03-27', DATE '2024-04-04', INTERVAL 1 DAY) g(d)),
+c AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS n FROM events_raw GROUP BY ALL)
+SELECT days.day, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count FROM days LEFT JOIN c USING (day) ORDER BY day
+"""
+
+OUT_OF_RANGE_EVENTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS out_of_range_rows, timezone('UTC', min("timestamp")) AS earliest,
+       timezone('UTC', max("timestamp")) AS latest
+FROM events_raw
+WHERE CAST(timezone('UTC', "timestamp") AS DATE) < DATE '2024-03-01'
+   OR CAST(timezone('UTC', "timestamp") AS DATE) > DATE '2024-04-07'
+"""
+
+DEAD_LETTER_SUMMARY_SQL = """
+SELECT _reason, CAST(count(*) AS BIGINT) AS entries, CAST(count(DISTINCT _original_id) AS BIGINT) AS messages,
+       make_timestamp(min(CAST(split_part(dead_id, '-', 1) AS BIGINT)) * 1000) AS first_at,
+       make_timestamp(max(CAST(split_part(dead_id, '-', 1) AS BIGINT)) * 1000) AS last_at
+FROM dead_letters GROUP BY ALL
+"""
+
+FLUSH_MODE_RATES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM batch_flushes WHERE finished_at IS NOT NULL),
+r AS (SELECT batch_id, count(*) AS n FROM events_raw WHERE batch_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT f.mode, coalesce(r.n, 0) AS n, (epoch_us(f.finished_at) - epoch_us(f.started_at)) / 1e6 AS s
+      FROM f LEFT JOIN r USING (batch_id))
+SELECT mode, CAST(count(*) AS BIGINT) AS batches, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(s) AS DOUBLE) AS total_s,
+       CAST(CASE WHEN sum(s) = 0 THEN 0 ELSE sum(n) / sum(s) END AS DOUBLE) AS events_per_s
+FROM j GROUP BY ALL
+"""
+
+INGEST_THROUGHPUT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM batch_flushes),
+r AS (SELECT batch_id, count(*) AS n FROM events_raw WHERE batch_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT f.*, CAST(coalesce(r.n, 0) AS BIGINT) AS rows,
+             (epoch_us(f.finished_at) - epoch_us(f.started_at)) / 1e6 AS duration_s
+      FROM f LEFT JOIN r USING (batch_id)),
+k AS (SELECT *, CASE WHEN duration_s IS NULL THEN NULL WHEN duration_s = 0 THEN 0.0 ELSE rows / duration_s END AS rate
+      FROM j),
+o AS (SELECT *, coalesce(count(rate) OVER (ORDER BY started_at, batch_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM k),
+b AS (SELECT x.batch_id, avg(y.rate) AS baseline FROM o x JOIN o y
+      ON y.rate IS NOT NULL AND y.before >= x.before - 20 AND y.before < x.before GROUP BY x.batch_id)
+SELECT o.batch_id, worker, mode, timezone('UTC', started_at) AS started_at, rows, CAST(duration_s AS DOUBLE) AS duration_s,
+       CAST(rate AS DOUBLE) AS events_per_s, CAST(b.baseline AS DOUBLE) AS baseline,
+       coalesce(rate < 0.5 * b.baseline, false) AS drop_alert
+FROM o LEFT JOIN b USING (batch_id)
+"""
+
+INGEST_RECONCILIATION_SQL = """
+WITH loaded AS (SELECT message_id, count(*) AS n FROM events_raw WHERE message_id IS NOT NULL GROUP BY ALL),
+dead AS (SELECT DISTINCT _original_id AS message_id FROM dead_letters),
+snap AS (SELECT DISTINCT message_id FROM pending_entries
+         WHERE snapshot_at = (SELECT max(snapshot_at) FROM pending_entries)),
+m AS (SELECT CAST(make_timestamp(CAST(split_part(l.message_id, '-', 1) AS BIGINT) * 1000) AS DATE) AS arrival_day,
+             ld.n AS n, d.message_id IS NOT NULL AS is_dead, s.message_id IS NOT NULL AS is_pending
+      FROM event_log l LEFT JOIN loaded ld USING (message_id) LEFT JOIN dead d USING (message_id)
+      LEFT JOIN snap s USING (message_id))
+SELECT arrival_day, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE n IS NOT NULL) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS loaded_twice,
+       CAST(count(*) FILTER (WHERE is_dead) AS BIGINT) AS dead_lettered,
+       CAST(count(*) FILTER (WHERE n IS NOT NULL AND is_dead) AS BIGINT) AS loaded_and_dead,
+       CAST(count(*) FILTER (WHERE is_pending) AS BIGINT) AS pending,
+       CAST(count(*) FILTER (WHERE n IS NULL AND NOT is_dead AND NOT is_pending) AS BIGINT) AS unaccounted
+FROM m GROUP BY ALL
+"""
+
+STREAM_BACKLOG_SQL = """
+WITH ids AS (SELECT message_id, CAST(split_part(message_id, '-', 1) AS BIGINT) AS ms,
+                    CAST(split_part(message_id, '-', 2) AS BIGINT) AS seq FROM event_log),
+stats AS (SELECT CAST(count(*) AS BIGINT) AS log_length, arg_min(message_id, (ms, seq)) AS first_id,
+                 arg_max(message_id, (ms, seq)) AS last_id FROM ids),
+lag AS (SELECT CAST(count(*) AS BIGINT) AS lag FROM event_log l
+        WHERE l.message_id NOT IN (SELECT message_id FROM events_raw WHERE message_id IS NOT NULL)
+          AND l.message_id NOT IN (SELECT _original_id FROM dead_letters WHERE _original_id IS NOT NULL)),
+latest AS (SELECT group_name, max(snapshot_at) AS snapshot_at FROM pending_entries GROUP BY ALL),
+groups AS (SELECT p.group_name, CAST(count(DISTINCT p.message_id) AS BIGINT) AS pending
+           FROM pending_entries p JOIN latest USING (group_name, snapshot_at) GROUP BY ALL)
+SELECT group_name, log_length, first_id, last_id, pending, lag,
+       log_length > 500000 AS length_alert, lag > 10000 AS lag_alert
+FROM groups, stats, lag
+"""

@@ -373,3 +373,157 @@ def dedup_events(raw: DataFrame, keys: tuple[str, ...] = ("actor_id", "event_typ
         *[F.col(f"r._v_{c}").alias(c) for c in rest if c in RAW_COLUMNS],
         F.col("r.ingested_at").alias("ingested_at"),
     ).select(*RAW_COLUMNS)
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the exported tables (registered as views under their names), stating what
+# the standard runs in ``eventyard.jobs`` return. Times are compared as instants and returned
+# as UTC timestamps.
+
+_UTC = "timezone('UTC', {c})"
+_RAW_SELECT = (
+    "id, event_type, actor_id, source, timezone('UTC', \"timestamp\") AS \"timestamp\", attributes, "
+    "timezone('UTC', ingested_at) AS ingested_at, message_id, batch_id"
+)
+
+RAW_RANGE_SCAN_SQL = f"""
+SELECT {_RAW_SELECT}, CAST(timezone('UTC', "timestamp") AS DATE) AS day
+FROM events_raw
+WHERE "timestamp" >= TIMESTAMPTZ '2024-03-10 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-13 00:00:00+00'
+"""
+
+RAW_WINDOW_FILTER_SQL = f"""
+SELECT {_RAW_SELECT}
+FROM events_raw
+WHERE "timestamp" >= TIMESTAMPTZ '2024-03-20 14:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-20 15:00:00+00'
+  AND source = 'web'
+"""
+
+RAW_EVENTS_LATEST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id) AS INTEGER) AS position, id, event_type, actor_id,
+       source, timezone('UTC', "timestamp") AS "timestamp", attributes, timezone('UTC', ingested_at) AS ingested_at
+FROM events_raw
+WHERE "timestamp" >= TIMESTAMPTZ '2024-03-20 14:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-20 15:00:00+00'
+ORDER BY position LIMIT 100
+"""
+
+ACTOR_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id) AS INTEGER) AS position, id, event_type,
+       timezone('UTC', "timestamp") AS "timestamp"
+FROM events_raw
+WHERE actor_id = 'svc:synthetic-monitor' AND "timestamp" >= TIMESTAMPTZ '2024-03-24 00:00:00+00'
+ORDER BY position LIMIT 100
+"""
+
+EVENTS_BY_TYPE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", id) AS INTEGER) AS position, id, actor_id, source,
+       timezone('UTC', "timestamp") AS "timestamp"
+FROM events_raw
+WHERE event_type = 'error_raised' AND "timestamp" >= TIMESTAMPTZ '2024-03-24 00:00:00+00'
+ORDER BY position LIMIT 500
+"""
+
+DAILY_TYPE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, event_type, CAST(count(*) AS BIGINT) AS count
+FROM events_raw
+WHERE "timestamp" >= TIMESTAMPTZ '2024-03-10 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-03-13 00:00:00+00'
+GROUP BY ALL ORDER BY day, event_type
+"""
+
+LAST_24H_SUMMARY_SQL = """
+SELECT event_type, source, CAST(count(*) AS BIGINT) AS event_count,
+       timezone('UTC', min("timestamp")) AS earliest, timezone('UTC', max("timestamp")) AS latest
+FROM events_raw
+WHERE "timestamp" >= TIMESTAMPTZ '2024-03-30 12:00:00+00'
+GROUP BY ALL
+"""
+
+ATTRIBUTE_FILTER_SQL = f"""
+SELECT {_RAW_SELECT}
+FROM events_raw
+WHERE json_valid(attributes) AND json_type(attributes) = 'OBJECT'
+  AND (CASE WHEN json_type(attributes, '$."region"') = 'VARCHAR' THEN json_extract_string(attributes, '$."region"')
+            WHEN json_type(attributes, '$."region"') IS NULL OR json_type(attributes, '$."region"') = 'NULL' THEN NULL
+            ELSE CAST(json_extract(attributes, '$."region"') AS VARCHAR) END) = 'eu-west'
+"""
+
+DEDUP_EVENTS_SQL = f"""
+SELECT {_RAW_SELECT}
+FROM events_raw
+QUALIFY row_number() OVER (PARTITION BY actor_id, event_type, "timestamp" ORDER BY ingested_at, id) = 1
+"""
+
+ROLLUP_FILTER_SQL = """
+SELECT DISTINCT day, event_type, source, count, timezone('UTC', updated_at) AS updated_at
+FROM daily_counts
+WHERE day >= DATE '2024-03-10' AND day <= DATE '2024-03-20' AND event_type = 'api_call'
+"""
+
+DAILY_COUNTS_PAGE_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count, updated_at FROM daily_counts
+           WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31')
+SELECT CAST(row_number() OVER (ORDER BY day DESC, count DESC, event_type, source) AS INTEGER) AS position,
+       day, event_type, source, count, timezone('UTC', updated_at) AS updated_at
+FROM r ORDER BY position LIMIT 500
+"""
+
+DAILY_COUNTS_LOSSLESS_CURSOR_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+           WHERE day >= DATE '2024-03-20' AND day <= DATE '2024-03-31'),
+n AS (SELECT *, row_number() OVER (ORDER BY day DESC, count DESC, event_type, source) - 1 AS i FROM r)
+SELECT CAST(i // 7 + 1 AS INTEGER) AS page, CAST(i % 7 + 1 AS INTEGER) AS position, day, event_type, source, count
+FROM n
+"""
+
+TOP_EVENT_TYPES_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+           WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31'),
+t AS (SELECT event_type, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, event_type) AS INTEGER) AS position, event_type, total
+FROM t ORDER BY position LIMIT 10
+"""
+
+SOURCE_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+           WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31')
+SELECT source, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY ALL ORDER BY total DESC, source
+"""
+
+SUMMARY_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+           WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31')
+SELECT CAST(coalesce(sum(count), 0) AS BIGINT) AS total_events,
+       CAST(count(DISTINCT event_type) AS BIGINT) AS unique_event_types,
+       CAST(count(DISTINCT source) AS BIGINT) AS unique_sources
+FROM r
+"""
+
+EVENTS_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+           WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31'),
+t AS (SELECT event_type, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY ALL),
+s AS (SELECT source, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY ALL)
+SELECT CAST(coalesce((SELECT sum(count) FROM r), 0) AS BIGINT) AS total_events,
+       CAST((SELECT count(DISTINCT event_type) FROM r) AS BIGINT) AS unique_event_types,
+       CAST((SELECT count(DISTINCT source) FROM r) AS BIGINT) AS unique_sources,
+       coalesce((SELECT list(struct_pack(event_type := event_type, total := total) ORDER BY total DESC, event_type)[1:10] FROM t), []) AS top_event_types,
+       coalesce((SELECT list(struct_pack(source := source, total := total) ORDER BY total DESC, source) FROM s), []) AS top_sources
+"""
+
+DISTINCT_EVENT_TYPES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_type) AS INTEGER) AS position, event_type
+FROM (SELECT DISTINCT event_type FROM daily_counts)
+"""
+
+DAILY_VOLUME_TREND_SQL = """
+WITH r AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+           WHERE day >= DATE '2024-03-24' AND day <= DATE '2024-03-31')
+SELECT day, CAST(sum(count) AS BIGINT) AS total FROM r GROUP BY ALL ORDER BY day
+"""
+
+ROLLUP_FRESHNESS_SQL = """
+SELECT timezone('UTC', max(updated_at)) AS last_refresh,
+       CAST(epoch_us(TIMESTAMPTZ '2024-04-01 00:10:00+00') - epoch_us(max(updated_at)) AS DOUBLE) / 1e6 AS age_s,
+       coalesce((epoch_us(TIMESTAMPTZ '2024-04-01 00:10:00+00') - epoch_us(max(updated_at))) / 1e6 > 300, true) AS stale
+FROM daily_counts
+"""

@@ -170,3 +170,18 @@ def drift_audit(rollup: DataFrame, raw: DataFrame, start_date, end_date) -> Data
     return both.select(
         *ROLLUP_KEY, F.col("stored_count").cast("long"), rc.alias("recount"), diff.alias("diff")
     ).where(F.col("diff") != 0)
+
+# Reference SQL (DuckDB) for the drift audit over March.
+ROLLUP_DRIFT_AUDIT_SQL = """
+WITH stored AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts
+                WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31'),
+recount AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, event_type, source, count(*) AS n
+            FROM events_raw GROUP BY ALL),
+r AS (SELECT * FROM recount WHERE day >= DATE '2024-03-01' AND day <= DATE '2024-03-31')
+SELECT coalesce(s.day, r.day) AS day, coalesce(s.event_type, r.event_type) AS event_type,
+       coalesce(s.source, r.source) AS source, CAST(s.count AS BIGINT) AS stored_count,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS recount,
+       CAST(coalesce(s.count, 0) - coalesce(r.n, 0) AS BIGINT) AS diff
+FROM stored s FULL OUTER JOIN r ON s.day = r.day AND s.event_type = r.event_type AND s.source = r.source
+WHERE coalesce(s.count, 0) <> coalesce(r.n, 0)
+"""
