@@ -18,7 +18,7 @@ from eventyard.functions import times
 from eventyard.functions.ordering import running_total
 from eventyard.operators.log import decode
 from eventyard.operators.monitoring import deliveries
-from eventyard.sources.tables import read_raw, write_raw
+from eventyard.sources.tables import read_raw, refresh, write_raw
 
 ID_SPAN = 2**32
 EXCEEDED = "exceeded 3 delivery attempts"
@@ -62,6 +62,7 @@ def write_dead(rows: DataFrame, path: str) -> None:
     """Append dead letters (the five original strings, original id, reason, attempts)."""
     cols = [F.col(f.name).cast(f.dataType) for f in schemas.DEAD_LETTERS.fields]
     rows.select(cols).coalesce(1).write.mode("append").parquet(path)
+    refresh(rows.sparkSession, path)
 
 
 def dead_rows(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventyard import schemas
 from eventyard.plans.loader import exists
-from eventyard.sources.tables import ROWS_PER_FILE, read_raw
+from eventyard.sources.tables import ROWS_PER_FILE, read_raw, refresh
 
 
 def flat_table_copy(spark: SparkSession, raw: DataFrame, target: str, n: int = 100_000) -> DataFrame:
@@ -20,6 +20,7 @@ def flat_table_copy(spark: SparkSession, raw: DataFrame, target: str, n: int = 1
     if not (exists(spark, target) and flat.parquet(target).count() >= n):
         rows = raw.select(*schemas.RAW_COLUMNS).orderBy("id").limit(n)
         rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(target)
+        refresh(spark, target)
     return flat.parquet(target)
 
 
@@ -46,6 +47,7 @@ def cluster_raw_table(spark: SparkSession, raw_path: str, as_of) -> DataFrame:
             .partitionBy("day")
             .parquet(raw_path)
         )
+        refresh(spark, raw_path)
     return read_raw(spark, raw_path)
 
 

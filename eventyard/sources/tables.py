@@ -59,6 +59,12 @@ def write_raw(df: DataFrame, path: str, mode: str = "append") -> None:
         .partitionBy("day")
         .parquet(path)
     )
+    refresh(df.sparkSession, path)
+
+
+def refresh(spark: SparkSession, path: str) -> None:
+    """Forget cached file listings of ``path`` after it was rewritten."""
+    spark.catalog.refreshByPath(path)
 
 
 def stage_raw(spark: SparkSession, root: str) -> str:
@@ -92,6 +98,7 @@ def write_rollup(df: DataFrame, path: str, mode: str = "overwrite", touched_only
     if touched_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    refresh(df.sparkSession, path)
 
 
 def stage_rollup(spark: SparkSession, root: str, target: str) -> str:
