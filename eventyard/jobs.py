@@ -21,6 +21,7 @@ from eventyard.operators import rollup as R
 from eventyard.plans import ingest, loader, maintenance, rollups
 from eventyard.session import configure, run_dir
 from eventyard.sources.event_log import append_messages
+from eventyard.sources.replay import replay_by_arrival, stream_replay
 from eventyard.sources.tables import (
     raw_by_day,
     read_raw,
@@ -464,13 +465,17 @@ def stream_daily_rollup(spark, root):
 def stream_late_events(spark, root):
     out = run_dir(spark, "late-events")
     source = _raw_stream_source(spark, root, out)
-    return SR.late_event_rollup(spark, SR.stream_raw(spark, source, files_per_trigger=16), f"{out}/rollup", f"{out}/checkpoint")
+    return SR.late_event_rollup(spark, SR.stream_raw(spark, source, files_per_trigger=64), f"{out}/rollup", f"{out}/checkpoint")
 
 
 def stream_dedup_events(spark, root):
+    """Replay the exported raw rows in arrival order and drop redeliveries within a day."""
     out = run_dir(spark, "stream-dedup")
-    source = _raw_stream_source(spark, root, out)
-    return SD.run_dedup(spark, SR.stream_raw(spark, source, files_per_trigger=16), f"{out}/deduped", f"{out}/checkpoint")
+    source = f"{out}/arrivals"
+    replay_by_arrival(_t(spark, root, "events_raw"), source)
+    return SD.run_dedup(
+        spark, stream_replay(spark, source, files_per_trigger=4), f"{out}/deduped", f"{out}/checkpoint", max_delay="24 hours"
+    )
 
 
 def worker_service(spark, root):

@@ -1,7 +1,7 @@
 """Rollup maintenance jobs: each writes only the days it touches and returns the whole rollup.
 
-The merged days are checkpointed before the write, so the read of the old days and the
-overwrite of the same days never overlap.
+Writes use dynamic partition overwrite: the new days are staged and swapped in when the job
+commits, after all reads of the old days are done, so a job may read and rewrite its days.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from eventyard.sources.tables import read_rollup, write_rollup
 
 
 def _write_days(merged: DataFrame, path: str) -> None:
-    write_rollup(merged.checkpoint(), path, touched_only=True)
+    write_rollup(merged, path, touched_only=True)
 
 
 def merge_add(spark: SparkSession, rollup_path: str, delta: DataFrame, run_time=None) -> DataFrame:

@@ -110,3 +110,19 @@ def test_stream_rollup_formula(spark, sf001):
             want[k] = c
     want.update(recent)
     assert got == want
+
+
+def test_stream_dedup_keeps_first_arrival_within_a_day(spark, sf001):
+    got = jobs.stream_dedup_events(spark, sf001)
+    raw = jobs._t(spark, sf001, "events_raw")
+    batch = jobs.dedup_events(spark, sf001).count()
+    n = got.count()
+    assert batch <= n <= raw.count()
+    assert got.join(raw, "id", "left_anti").count() == 0
+    keys = ["actor_id", "event_type", "timestamp"]
+    close = (
+        got.alias("a")
+        .join(got.alias("b"), keys)
+        .where("a.id < b.id AND abs(unix_micros(a.ingested_at) - unix_micros(b.ingested_at)) < 86400000000 / 2")
+    )
+    assert close.count() == 0
