@@ -221,10 +221,12 @@ def flat_table_copy(spark, root):
 
 
 def _loaded_copy(spark: SparkSession, root: str, path: str) -> str:
-    """A new raw table holding the exported rows as the loader left them: files per flush."""
+    """A new raw table holding the exported rows as a loader leaves them: small files, one set
+    per group of flushes, in every day they touch."""
     rows = with_day(_t(spark, root, "events_raw"))
     parts = max(1, math.ceil(rows.count() / 5000))
-    write_raw(rows.repartition(parts, "batch_id"), path, mode="overwrite")
+    cols = [F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLE.fields if f.name in rows.columns or f.name == "day"]
+    rows.select(cols).repartition(parts, "batch_id").write.mode("overwrite").partitionBy("day").parquet(path)
     return path
 
 

@@ -35,14 +35,33 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def next_load_number(spark: SparkSession, raw: DataFrame | None) -> int:
-    """One more than the highest load number used by ids of ``raw`` (one scalar aggregate)."""
+LOADS = "_loads"
+
+
+def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str | None = None) -> int:
+    """The next free load number of a raw table.
+
+    Loads are recorded in the small ``_loads`` table inside the raw folder (Spark skips
+    folders starting with '_' when reading the table), so finding the next number reads that
+    table, not the ids. A table without it (an import) falls back to one scan of ``id``.
+    """
+    if raw_path is not None and exists(spark, f"{raw_path}/{LOADS}"):
+        top = spark.read.schema("load BIGINT, loaded_at TIMESTAMP").parquet(f"{raw_path}/{LOADS}").agg(F.max("load")).first()[0]
+        if top is not None:
+            return int(top) + 1
     if raw is None:
         return 1
     top = raw.agg(F.max("id").alias("m")).first()["m"]
     return 1 if top is None else int(top) // ID_SPAN + 1
 
 
+def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.datetime) -> None:
+    """Add a load to the raw table's ``_loads`` record."""
+    spark.createDataFrame([(load, loaded_at)], "load BIGINT, loaded_at TIMESTAMP").write.mode("append").parquet(
+        f"{raw_path}/{LOADS}"
+    )
+
+
 def dense_index(df: DataFrame, order: list[str], out: str = "_index") -> DataFrame:
     """0-based position of each row in ``order`` (a total order), computed range by range."""
     return running_total(df, order, F.lit(1), out).withColumn(out, F.col(out) - 1)
@@ -61,7 +80,7 @@ def read_dead(spark: SparkSession, path: str) -> DataFrame:
 def write_dead(rows: DataFrame, path: str) -> None:
     """Append dead letters (the five original strings, original id, reason, attempts)."""
     cols = [F.col(f.name).cast(f.dataType) for f in schemas.DEAD_LETTERS.fields]
-    rows.select(cols).coalesce(1).write.mode("append").parquet(path)
+    rows.select(cols).write.mode("append").parquet(path)
     refresh(rows.sparkSession, path)
 
 
@@ -160,8 +179,9 @@ def load_log(
         .otherwise(F.lit("loaded"))
     )
     decided = d.withColumn("outcome", outcome).checkpoint()
-    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing)
+    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
     write_raw(raw_rows(decided.where(F.col("outcome") == "loaded"), load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time)
     fresh_dead = decided.where((F.col("outcome") == "dead_letter") & F.col("_dead_before").isNull())
     write_dead(dead_rows(fresh_dead, run_time), dead_path)
     return decided.select(
@@ -186,9 +206,10 @@ def raw_append(
     run_time = run_time or now_utc()
     loaded = known_ids(spark, existing, raw_path)
     d = decode(log).where("ok").join(loaded, "message_id", "left_anti")
-    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing)
+    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
     rows = raw_rows(d, load_number, load_number, run_time).checkpoint()
     write_raw(rows, raw_path)
+    record_load(spark, raw_path, load_number, run_time)
     return read_raw(spark, raw_path).where(F.col("batch_id") == load_number).select(
         "message_id", "event_type", "actor_id", "source", "timestamp", "attributes", "day", "id", "ingested_at"
     )
@@ -221,8 +242,9 @@ def dead_letter_route(
     """
     run_time = run_time or now_utc()
     decided = route(decode(log), deliveries(pending)).checkpoint()
-    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else None)
+    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else None, raw_path)
     write_raw(raw_rows(decided.where(F.col("dead_reason").isNull()), load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time)
     write_dead(dead_rows(decided.where(F.col("dead_reason").isNotNull()), run_time, "dead_reason"), dead_path)
     return read_dead(spark, dead_path).select(
         "_original_id", "_reason", "event_type", "actor_id", "source", "timestamp", "attributes"
@@ -265,8 +287,9 @@ def dead_letter_replay(
     )
     decided = d.withColumn("outcome", outcome).checkpoint()
     current = read_raw(spark, raw_path) if exists(spark, raw_path) else raw
-    load_number = next_load_number(spark, current)
+    load_number = next_load_number(spark, current, raw_path)
     write_raw(raw_rows(decided.where(F.col("outcome") == "replayed"), load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time)
     return decided.select(
         F.col("message_id").alias("_original_id"),
         "outcome",
@@ -288,8 +311,9 @@ def recover_pending(
     decided = decisions.checkpoint()
     msgs = decided.dropDuplicates(["message_id"])
     current = read_raw(spark, raw_path) if exists(spark, raw_path) else existing
-    load_number = next_load_number(spark, current)
+    load_number = next_load_number(spark, current, raw_path)
     write_raw(raw_rows(msgs.where(F.col("action") == "reload"), load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time)
     dead = msgs.where(F.col("action") == "dead_letter").withColumn(
         "dead_reason", F.coalesce(F.col("reason"), F.lit(EXCEEDED))
     )

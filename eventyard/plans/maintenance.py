@@ -27,8 +27,8 @@ def flat_table_copy(spark: SparkSession, raw: DataFrame, target: str, n: int = 1
 def cluster_raw_table(spark: SparkSession, raw_path: str, as_of) -> DataFrame:
     """Rewrite days before the date of ``as_of`` into few large files, keeping every row.
 
-    Rows are range-partitioned by (day, event_type, actor_id) and sorted by time inside each
-    file, so type, actor and time filters skip files and row groups by their statistics; a
+    Rows are range-partitioned by (day, event_type, actor_id, timestamp) and sorted so inside
+    each file, so type, actor and time filters skip files and row groups by their statistics; a
     Parquet bloom filter on actor_id skips row groups for single-actor lookups. Later days are
     left as they are. Returns the table read back.
     """
@@ -38,7 +38,7 @@ def cluster_raw_table(spark: SparkSession, raw_path: str, as_of) -> DataFrame:
     if rows:
         parts = max(1, math.ceil(rows / ROWS_PER_FILE))
         (
-            closed.repartitionByRange(parts, "day", "event_type", "actor_id")
+            closed.repartitionByRange(parts, "day", "event_type", "actor_id", "timestamp")
             .sortWithinPartitions("day", "event_type", "actor_id", "timestamp")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -43,8 +43,10 @@ def with_day(raw: DataFrame) -> DataFrame:
 def write_raw(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write raw rows into the day-partitioned table at ``path``.
 
-    Rows are shuffled by day so each day's rows of one write land in few files, and sorted by
-    type, actor and time inside a file so that Parquet statistics can skip row groups.
+    Rows are range-partitioned by (day, event_type, actor_id, timestamp): a day's rows land in
+    few files, a day (or an actor) holding a third of the rows is still split across tasks,
+    and each file covers a narrow range of type, actor and time, so Parquet statistics skip
+    row groups.
     """
     out = df
     for field in schemas.RAW_TABLE.fields:
@@ -52,7 +54,7 @@ def write_raw(df: DataFrame, path: str, mode: str = "append") -> None:
             out = out.withColumn(field.name, F.lit(None).cast(field.dataType))
     out = out.select([F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLE.fields])
     (
-        out.repartition("day")
+        out.repartitionByRange("day", "event_type", "actor_id", "timestamp")
         .sortWithinPartitions("day", "event_type", "actor_id", "timestamp")
         .write.mode(mode)
         .option("maxRecordsPerFile", ROWS_PER_FILE)
