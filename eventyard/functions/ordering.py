@@ -86,3 +86,16 @@ def numbered(df: DataFrame, order: list[str], out: str = "position", limit: int
     if limit is not None:
         ordered = ordered.limit(limit)
     return ordered.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, validation) every core of the cluster.
+
+    A small input file is read as one partition, so its parsing would run in one task; such an
+    input is redistributed round-robin first. Inputs already split across enough partitions
+    are left alone.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

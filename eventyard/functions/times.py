@@ -19,8 +19,10 @@ EPOCH_MILLIS_ABOVE = 2e10
 MAX_MICROS = 253402300799999999
 MIN_MICROS = -62135596800000000
 
-DATE_ONLY = r"^(\d{4}-\d{2}-\d{2})$"
-DATE_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+# An ISO 8601 date, optionally followed by 'T' or a space, hh:mm[:ss][.fraction] and an offset.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+# A date-time without seconds: the seconds are added as ':00' before the cast.
+NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=Z|[+-]|$)"
 DIGITS = r"^[0-9]+$"
 
 
@@ -35,28 +37,30 @@ def _from_epoch(number: Column) -> Column:
 
 
 def parse_time_text(text: Column) -> Column:
-    """Parse a time string by the accepted forms above."""
-    date_part = F.regexp_extract(text, DATE_TIME, 1)
-    hm = F.regexp_extract(text, DATE_TIME, 2)
-    sec = F.regexp_extract(text, DATE_TIME, 3)
-    frac = F.regexp_extract(text, DATE_TIME, 4)
-    offset = F.regexp_extract(text, DATE_TIME, 5)
-    normalized = F.concat(
-        date_part,
-        F.lit("T"),
-        hm,
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(frac == "", F.lit("")).otherwise(F.substring(frac, 1, 7)),
-        F.when(offset == "", F.lit("Z")).otherwise(offset),
-    )
-    digits = text.try_cast("decimal(38,0)")
-    return (
-        F.when(text.rlike(DIGITS), _from_epoch(digits))
-        .when(text.rlike(DATE_ONLY), F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"))
-        .when(text.rlike(DATE_TIME), normalized.try_cast("timestamp"))
+    """Parse a time string by the accepted forms above.
+
+    ``text`` should be a plain column (it is referenced several times). After the pattern
+    check, the cast reads the offset, cuts fractions to microseconds, and takes a missing
+    offset in the session zone, which ``session.configure`` sets to UTC.
+    """
+    with_seconds = F.regexp_replace(text, NO_SECONDS, "$1:00")
+    return F.when(text.rlike(DIGITS), _from_epoch(text.try_cast("decimal(38,0)"))).when(
+        text.rlike(ISO_TIME), _in_range(with_seconds.try_cast("timestamp"))
     )
 
 
+def _in_range(ts: Column) -> Column:
+    """The instant when it lies in years 1 to 9999 (what Python's datetime can hold), else NULL."""
+    micros = F.unix_micros(ts)
+    return F.when((micros >= F.lit(MIN_MICROS)) & (micros <= F.lit(MAX_MICROS)), ts)
+
+
+def parse_time_parts(kind: Column, text: Column, number: Column) -> Column:
+    """Parse a JSON time value given its kind, its string value and its numeric value."""
+    is_number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(kind == F.lit("STRING"), parse_time_text(text)).when(is_number, _from_epoch(number))
+
+
 def parse_time_variant(v: Column) -> Column:
     """Parse a JSON value (string or number) to an instant; NULL for any other JSON kind."""
     number = F.try_variant_get(v, "$", "decimal(38,9)")

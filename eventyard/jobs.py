@@ -24,6 +24,7 @@ from eventyard.sources.event_log import append_messages
 from eventyard.sources.replay import replay_by_arrival, stream_replay
 from eventyard.sources.tables import (
     raw_by_day,
+    stage_raw,
     read_raw,
     read_table,
     stage_rollup,
@@ -224,7 +225,7 @@ def _loaded_copy(spark: SparkSession, root: str, path: str) -> str:
     """A new raw table holding the exported rows as a loader leaves them: small files, one set
     per group of flushes, in every day they touch."""
     rows = with_day(_t(spark, root, "events_raw"))
-    parts = max(1, math.ceil(rows.count() / 5000))
+    parts = max(1, math.ceil(rows.count() / 20000))
     cols = [F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLE.fields if f.name in rows.columns or f.name == "day"]
     rows.select(cols).repartition(parts, "batch_id").write.mode("overwrite").partitionBy("day").parquet(path)
     return path
@@ -442,10 +443,10 @@ def stream_resume(spark, root):
 
 
 def _raw_stream_source(spark, root, out):
-    """The exported raw rows as a raw table folder (one file per day) to stream from."""
-    path = f"{out}/raw-source"
-    write_raw(with_day(_t(spark, root, "events_raw")), path, mode="overwrite")
-    return path
+    """The exported raw rows as a day-partitioned raw table folder to stream from (the cached
+    day layout; a stream only reads it)."""
+    configure(spark)
+    return stage_raw(spark, root)
 
 
 def stream_daily_rollup(spark, root):
