@@ -300,6 +300,10 @@ def flush_mode_rates(spark, root):
     return monitoring.flush_mode_rates(_t(spark, root, "batch_flushes"), _t(spark, root, "events_raw"))
 
 
+def arrival_lag_profile(spark, root):
+    return monitoring.arrival_lag_profile(_t(spark, root, "events_raw"))
+
+
 def dead_letter_summary(spark, root):
     return monitoring.dead_letter_summary(_t(spark, root, "dead_letters"))
 

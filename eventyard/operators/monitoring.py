@@ -385,3 +385,36 @@ SELECT group_name, log_length, first_id, last_id, pending, lag,
        log_length > 500000 AS length_alert, lag > 10000 AS lag_alert
 FROM groups, stats, lag
 """
+
+
+def arrival_lag_profile(raw: DataFrame) -> DataFrame:
+    """Per arrival day (UTC date of ingested_at): how late rows arrive after their event time.
+
+    Lag quantiles (approximate, from a mergeable sketch, so a hot day costs no more than a
+    cold one) and exact counts of rows more than an hour, a day and a week late. Events dated
+    after their arrival have a negative lag. Used to size recount windows.
+    """
+    lag = times.seconds_between(F.col("timestamp"), F.col("ingested_at"))
+    return (
+        raw.select(F.to_date("ingested_at").alias("arrival_day"), lag.alias("lag_s"))
+        .groupBy("arrival_day")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.percentile_approx("lag_s", [0.5, 0.95, 0.99], 10000).alias("q"),
+            F.max("lag_s").alias("max_lag_s"),
+            F.count(F.when(F.col("lag_s") > 3600, 1)).cast("long").alias("late_1h"),
+            F.count(F.when(F.col("lag_s") > 86400, 1)).cast("long").alias("late_1d"),
+            F.count(F.when(F.col("lag_s") > 7 * 86400, 1)).cast("long").alias("late_7d"),
+        )
+        .select(
+            "arrival_day",
+            "rows",
+            F.col("q")[0].alias("p50_lag_s"),
+            F.col("q")[1].alias("p95_lag_s"),
+            F.col("q")[2].alias("p99_lag_s"),
+            "max_lag_s",
+            "late_1h",
+            "late_1d",
+            "late_7d",
+        )
+    )

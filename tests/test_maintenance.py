@@ -53,3 +53,24 @@ def test_flat_copy_skips_when_full(spark, sf001):
     assert ids == sorted(r["id"] for r in raw.orderBy("id").limit(1000).collect())
     again = maintenance.flat_table_copy(spark, raw, f"{out}/flat", n=1000)
     assert sorted(r["id"] for r in again.collect()) == ids
+
+
+def test_arrival_lag_profile_matches_exact_counts(spark, sf001):
+    import numpy as np
+
+    got = {r["arrival_day"]: r for r in jobs.arrival_lag_profile(spark, sf001).collect()}
+    raw = jobs._t(spark, sf001, "events_raw").select(
+        F.to_date("ingested_at").alias("d"), ((F.unix_micros("ingested_at") - F.unix_micros("timestamp")) / 1e6).alias("lag")
+    ).collect()
+    by_day = {}
+    for r in raw:
+        by_day.setdefault(r["d"], []).append(r["lag"])
+    assert set(got) == set(by_day)
+    for d, lags in by_day.items():
+        a = np.array(lags)
+        g = got[d]
+        assert g["rows"] == len(a)
+        assert g["late_1h"] == int((a > 3600).sum()) and g["late_1d"] == int((a > 86400).sum())
+        assert abs(g["max_lag_s"] - a.max()) < 1e-6
+        rank = (a <= g["p50_lag_s"]).mean()
+        assert abs(rank - 0.5) <= 0.05 or len(a) < 20
