@@ -459,7 +459,7 @@ def stream_daily_rollup(spark, root):
     source = _raw_stream_source(spark, root, out)
     SR.run_rollup_stream(
         spark,
-        SR.stream_raw(spark, source, files_per_trigger=16),
+        SR.stream_raw(spark, source, files_per_trigger=64),
         rollup_path,
         source,
         f"{out}/checkpoint",
