@@ -81,6 +81,7 @@ def _ranked_by_day(rows: DataFrame) -> DataFrame:
     per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))
     later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select("day", "day_rows", F.coalesce(F.sum("day_rows").over(later), F.lit(0)).alias("day_offset"))
+    # ``offsets`` has one row per day.
     return rows.withColumn("rank_in_day", F.row_number().over(in_day)).join(F.broadcast(offsets), "day")
 
 
@@ -146,6 +147,7 @@ def daily_counts_cursor(rollup: DataFrame, limit: int = 7, **filters) -> DataFra
     )
     in_day = Window.partitionBy("day").orderBy(F.col("count").desc(), "event_type", "source")
     ranked = rows.withColumn("rank_in_day", F.row_number().over(in_day))
+    # At most one segment per (page, day): bounded by the days in range.
     joined = ranked.join(F.broadcast(seg_df), "day").where(
         (F.col("rank_in_day") >= F.col("lo")) & (F.col("rank_in_day") <= F.col("hi"))
     )

@@ -92,7 +92,8 @@ def days_of(df: DataFrame) -> DataFrame:
 
 
 def touched(rollup: DataFrame, days: DataFrame) -> DataFrame:
-    """Rollup rows on the given days (a semi join; the day list is small)."""
+    """Rollup rows on the given days. ``days`` has one row per calendar day, so broadcasting it
+    is bounded by the calendar, not by the events."""
     return rollup.join(F.broadcast(days), "day", "left_semi")
 
 
