@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventyard.functions import variants as V
 
 # Epoch numbers above this are milliseconds, below it seconds.
 EPOCH_MILLIS_ABOVE = 2e10
@@ -61,14 +60,6 @@ def parse_time_parts(kind: Column, text: Column, number: Column) -> Column:
     return F.when(kind == F.lit("STRING"), parse_time_text(text)).when(is_number, _from_epoch(number))
 
 
-def parse_time_variant(v: Column) -> Column:
-    """Parse a JSON value (string or number) to an instant; NULL for any other JSON kind."""
-    number = F.try_variant_get(v, "$", "decimal(38,9)")
-    return F.when(V.is_string(v), parse_time_text(V.as_string(v))).when(
-        V.is_number(v), _from_epoch(number)
-    )
-
-
 def iso_utc(ts: Column) -> Column:
     """Format an instant as 'YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00' in UTC.
 

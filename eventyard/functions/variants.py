@@ -26,10 +26,6 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, f"$['{escaped}']", "variant")
 
 
-def is_object(v: Column) -> Column:
-    return kind(v).startswith("OBJECT")
-
-
 def is_string(v: Column) -> Column:
     return kind(v) == F.lit("STRING")
 
@@ -43,16 +39,15 @@ def as_string(v: Column) -> Column:
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def is_number(v: Column) -> Column:
-    k = kind(v)
-    return k.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | k.startswith("DECIMAL")
-
-
-def object_keys(v: Column) -> Column:
-    """Distinct top-level keys of an object variant; NULL when it is not an object."""
-    return F.when(is_object(v), F.json_object_keys(F.to_json(v)))
-
-
 def array_elements(v: Column, key: str) -> Column:
     """Member ``key`` as an array of variants; NULL when absent or not an array."""
     return F.try_variant_get(v, f"$['{key}']", "array<variant>")
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of a Column).
+
+    Catalyst does not share a costly subexpression used several times inside CASE branches;
+    binding it as the element of a one-element array and reading it in a lambda does.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

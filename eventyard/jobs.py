@@ -29,7 +29,6 @@ from eventyard.sources.tables import (
     read_table,
     stage_rollup,
     with_day,
-    write_raw,
 )
 from eventyard.streaming import dedup as SD
 from eventyard.streaming import loader as SL

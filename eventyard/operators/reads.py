@@ -8,6 +8,7 @@ planned as top-k; every sort ends in key columns so ties have one order.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -347,18 +348,31 @@ def last_24h_summary(raw: DataFrame, as_of) -> DataFrame:
 def attribute_text(attributes: Column, key: str) -> Column:
     """Top-level attribute ``key`` as text: a string unquoted, other values as JSON text; NULL
     when the key is absent, the value is JSON null, or attributes is not a JSON object."""
-    m = V.member(V.parse(attributes), key)
-    return F.when(V.is_string(m), V.as_string(m)).when(m.isNotNull() & ~V.is_json_null(m), F.to_json(m))
+    def text(m: Column) -> Column:
+        return V.let(
+            V.kind(m),
+            lambda k: F.when(k == F.lit("STRING"), F.try_variant_get(m, "$", "string")).when(
+                m.isNotNull() & (k != F.lit("VOID")), F.to_json(m)
+            ),
+        )
+
+    return V.let(V.member(V.parse(attributes), key), text)
 
 
 def attribute_filter(raw: DataFrame, key: str, value: str) -> DataFrame:
     """Raw rows whose top-level attribute ``key``, read as text, equals ``value`` exactly.
 
-    Rows whose text holds neither the key nor a JSON escape cannot match and are skipped
-    before parsing.
+    Only rows that can match are parsed: the key, and for a plain string value the value too,
+    must appear in the text unless the text holds a JSON escape. Numbers, booleans, objects and
+    arrays can be respelled by JSON, so for those only the key is required.
     """
-    maybe = F.contains(F.col("attributes"), F.lit(key)) | F.contains(F.col("attributes"), F.lit("\\"))
-    return raw.where(maybe & (attribute_text(F.col("attributes"), key) == F.lit(value))).select(*RAW_COLUMNS)
+    attrs = F.col("attributes")
+    escaped = F.contains(attrs, F.lit("\\"))
+    maybe = F.contains(attrs, F.lit(key)) | escaped
+    respellable = re.match(r"^\s*[-0-9{\[]", value) is not None or value in ("true", "false")
+    if not respellable:
+        maybe = maybe & (F.contains(attrs, F.lit(value)) | escaped)
+    return raw.where(maybe & (attribute_text(attrs, key) == F.lit(value))).select(*RAW_COLUMNS)
 
 
 def dedup_events(raw: DataFrame, keys: tuple[str, ...] = ("actor_id", "event_type", "timestamp")) -> DataFrame:

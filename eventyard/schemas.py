@@ -5,7 +5,6 @@ never assumed from the schema.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -137,5 +136,4 @@ __all__ = [
     "BATCH_FLUSHES",
     "RECEIPTS",
     "TABLES",
-    "BooleanType",
 ]

@@ -10,7 +10,6 @@ from eventyard.plans import loader
 from eventyard.session import run_dir
 from eventyard.sources.tables import read_raw
 from eventyard.streaming import loader as SL
-from eventyard.streaming import rollup as SR
 
 
 def made_up_log(spark):
