@@ -36,6 +36,7 @@ def now_utc() -> dt.datetime:
 
 
 LOADS = "_loads"
+LOADS_SCHEMA = "load BIGINT, loaded_at TIMESTAMP, day DATE"
 
 
 def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str | None = None) -> int:
@@ -46,7 +47,7 @@ def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str |
     table, not the ids. A table without it (an import) falls back to one scan of ``id``.
     """
     if raw_path is not None and exists(spark, f"{raw_path}/{LOADS}"):
-        top = spark.read.schema("load BIGINT, loaded_at TIMESTAMP").parquet(f"{raw_path}/{LOADS}").agg(F.max("load")).first()[0]
+        top = read_loads(spark, raw_path).agg(F.max("load")).first()[0]
         if top is not None:
             return int(top) + 1
     if raw is None:
@@ -55,11 +56,32 @@ def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str |
     return 1 if top is None else int(top) // ID_SPAN + 1
 
 
-def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.datetime) -> None:
-    """Add a load to the raw table's ``_loads`` record."""
-    spark.createDataFrame([(load, loaded_at)], "load BIGINT, loaded_at TIMESTAMP").write.mode("append").parquet(
-        f"{raw_path}/{LOADS}"
-    )
+def read_loads(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The raw table's load record: one row per (load, day it wrote to)."""
+    return spark.read.schema(LOADS_SCHEMA).parquet(f"{raw_path}/{LOADS}")
+
+
+def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.datetime, rows: DataFrame | None = None) -> None:
+    """Add a load to the raw table's ``_loads`` record, with the days its ``rows`` went to.
+
+    Every row of a load is stamped ``ingested_at = loaded_at``, so the record tells which days
+    hold the rows that arrived in a time window.
+    """
+    if rows is None:
+        entry = spark.createDataFrame([(load, loaded_at, None)], LOADS_SCHEMA)
+    else:
+        entry = rows.select("day").distinct().select(
+            F.lit(load).cast("long").alias("load"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"), "day"
+        )
+    entry.coalesce(1).write.mode("append").parquet(f"{raw_path}/{LOADS}")
+
+
+def arrival_days(spark: SparkSession, raw_path: str, since, until) -> DataFrame | None:
+    """Days holding rows loaded in (since, until], from the load record; None without one."""
+    if not exists(spark, f"{raw_path}/{LOADS}"):
+        return None
+    lo, hi = F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp")
+    return read_loads(spark, raw_path).where((F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi)).select("day").distinct()
 
 
 def dense_index(df: DataFrame, order: list[str], out: str = "_index") -> DataFrame:
@@ -180,8 +202,9 @@ def load_log(
     )
     decided = d.withColumn("outcome", outcome).checkpoint()
     load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
-    write_raw(raw_rows(decided.where(F.col("outcome") == "loaded"), load_number, load_number, run_time), raw_path)
-    record_load(spark, raw_path, load_number, run_time)
+    loaded = raw_rows(decided.where(F.col("outcome") == "loaded"), load_number, load_number, run_time)
+    write_raw(loaded, raw_path)
+    record_load(spark, raw_path, load_number, run_time, loaded)
     fresh_dead = decided.where((F.col("outcome") == "dead_letter") & F.col("_dead_before").isNull())
     write_dead(dead_rows(fresh_dead, run_time), dead_path)
     return decided.select(
@@ -209,7 +232,7 @@ def raw_append(
     load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
     rows = raw_rows(d, load_number, load_number, run_time).checkpoint()
     write_raw(rows, raw_path)
-    record_load(spark, raw_path, load_number, run_time)
+    record_load(spark, raw_path, load_number, run_time, rows)
     return read_raw(spark, raw_path).where(F.col("batch_id") == load_number).select(
         "message_id", "event_type", "actor_id", "source", "timestamp", "attributes", "day", "id", "ingested_at"
     )
@@ -243,8 +266,9 @@ def dead_letter_route(
     run_time = run_time or now_utc()
     decided = route(decode(log), deliveries(pending)).checkpoint()
     load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else None, raw_path)
-    write_raw(raw_rows(decided.where(F.col("dead_reason").isNull()), load_number, load_number, run_time), raw_path)
-    record_load(spark, raw_path, load_number, run_time)
+    loaded = raw_rows(decided.where(F.col("dead_reason").isNull()), load_number, load_number, run_time)
+    write_raw(loaded, raw_path)
+    record_load(spark, raw_path, load_number, run_time, loaded)
     write_dead(dead_rows(decided.where(F.col("dead_reason").isNotNull()), run_time, "dead_reason"), dead_path)
     return read_dead(spark, dead_path).select(
         "_original_id", "_reason", "event_type", "actor_id", "source", "timestamp", "attributes"
@@ -288,8 +312,9 @@ def dead_letter_replay(
     decided = d.withColumn("outcome", outcome).checkpoint()
     current = read_raw(spark, raw_path) if exists(spark, raw_path) else raw
     load_number = next_load_number(spark, current, raw_path)
-    write_raw(raw_rows(decided.where(F.col("outcome") == "replayed"), load_number, load_number, run_time), raw_path)
-    record_load(spark, raw_path, load_number, run_time)
+    replayed = raw_rows(decided.where(F.col("outcome") == "replayed"), load_number, load_number, run_time)
+    write_raw(replayed, raw_path)
+    record_load(spark, raw_path, load_number, run_time, replayed)
     return decided.select(
         F.col("message_id").alias("_original_id"),
         "outcome",
@@ -312,8 +337,9 @@ def recover_pending(
     msgs = decided.dropDuplicates(["message_id"])
     current = read_raw(spark, raw_path) if exists(spark, raw_path) else existing
     load_number = next_load_number(spark, current, raw_path)
-    write_raw(raw_rows(msgs.where(F.col("action") == "reload"), load_number, load_number, run_time), raw_path)
-    record_load(spark, raw_path, load_number, run_time)
+    reloaded = raw_rows(msgs.where(F.col("action") == "reload"), load_number, load_number, run_time)
+    write_raw(reloaded, raw_path)
+    record_load(spark, raw_path, load_number, run_time, reloaded)
     dead = msgs.where(F.col("action") == "dead_letter").withColumn(
         "dead_reason", F.coalesce(F.col("reason"), F.lit(EXCEEDED))
     )

@@ -7,9 +7,10 @@ commits, after all reads of the old days are done, so a job may read and rewrite
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventyard.operators import rollup as R
-from eventyard.plans.loader import now_utc
+from eventyard.plans.loader import arrival_days, now_utc
 from eventyard.sources.tables import read_rollup, write_rollup
 
 
@@ -34,9 +35,16 @@ def merge_replace(spark: SparkSession, rollup_path: str, fresh: DataFrame, run_t
     return read_rollup(spark, rollup_path)
 
 
-def incremental(spark: SparkSession, rollup_path: str, raw: DataFrame, since, until, run_time=None):
-    """Add rows that arrived in (since, until]; returns (rollup, keys touched, next watermark)."""
+def incremental(spark: SparkSession, rollup_path: str, raw: DataFrame, since, until, run_time=None, raw_path=None):
+    """Add rows that arrived in (since, until]; returns (rollup, keys touched, next watermark).
+
+    With ``raw_path`` and its load record, only the days that loads in the window wrote to are
+    read (partition pruning); otherwise every day is scanned for the arrival window.
+    """
     run_time = run_time or now_utc()
+    days = arrival_days(spark, raw_path, since, until) if raw_path else None
+    if days is not None:
+        raw = raw.join(F.broadcast(days), "day", "left_semi")  # one row per day
     old = read_rollup(spark, rollup_path)
     delta = R.incremental_delta(old, raw, since, until).checkpoint()
     merged = R.merge_add(R.touched(old, R.days_of(delta)), delta, run_time, applied_through=until)

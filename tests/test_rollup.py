@@ -95,3 +95,21 @@ def test_merge_add_law_on_export(spark, sf001):
     delta = raw.where((F.col("ingested_at") > "2024-03-30 00:00:00") & (F.col("ingested_at") <= "2024-03-31 00:00:00")).count()
     new_total = jobs.rollup_merge_add(spark, sf001).agg(F.sum("count")).first()[0]
     assert new_total == old_total + delta
+
+
+def test_incremental_reads_only_days_loaded_in_the_window(spark, sf001):
+    from eventyard import jobs
+    from eventyard.plans import loader
+    from eventyard.sources.tables import read_raw
+
+    out = run_dir(spark, "test-arrival-days")
+    log = jobs._t(spark, sf001, "event_log")
+    t1 = dt.datetime(2024, 4, 2)
+    loader.raw_append(spark, log, f"{out}/raw", run_time=t1)
+    raw = read_raw(spark, f"{out}/raw")
+    write_rollup(rollup_df(spark, []), f"{out}/rollup", touched_only=False)
+    days = loader.arrival_days(spark, f"{out}/raw", t1 - dt.timedelta(hours=1), t1)
+    assert sorted(r["day"] for r in days.collect()) == sorted(r["day"] for r in raw.select("day").distinct().collect())
+    assert loader.arrival_days(spark, f"{out}/raw", t1, t1 + dt.timedelta(hours=1)).count() == 0
+    pruned, _, _ = rollups.incremental(spark, f"{out}/rollup", raw, t1 - dt.timedelta(hours=1), t1, RUN, raw_path=f"{out}/raw")
+    assert as_dict(pruned) == as_dict(R.daily_rollup(raw))
