@@ -156,13 +156,27 @@ def raw_rows(decoded: DataFrame, load_number: int, batch_id, ingested_at: dt.dat
     )
 
 
-def known_ids(spark: SparkSession, existing: DataFrame | None, raw_path: str) -> DataFrame:
-    """Message ids already in the raw table (and in ``existing``, rows loaded elsewhere)."""
+def known_ids(
+    spark: SparkSession, existing: DataFrame | None, raw_path: str, log: DataFrame | None = None
+) -> DataFrame:
+    """Message ids already in the raw table (and in ``existing``, rows loaded elsewhere).
+
+    A message is loaded after it arrived, so with ``log`` and the table's load record only the
+    days written by loads since the log's first arrival are read.
+    """
     parts = []
     if existing is not None:
         parts.append(existing.select("message_id"))
     if exists(spark, raw_path):
-        parts.append(read_raw(spark, raw_path).select("message_id"))
+        stored = read_raw(spark, raw_path)
+        first = log.agg(F.min(times.ms_of_id(F.col("message_id")))).first()[0] if log is not None else None
+        days = None
+        if first is not None:
+            since = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=first - 1)
+            days = arrival_days(spark, raw_path, since, dt.datetime(9999, 1, 1))
+        if days is not None:
+            stored = stored.join(F.broadcast(days), "day", "left_semi")  # one row per day
+        parts.append(stored.select("message_id"))
     if not parts:
         return spark.createDataFrame([], "message_id STRING")
     out = parts[0]
@@ -192,7 +206,7 @@ def load_log(
     dead-letters nothing more.
     """
     run_time = run_time or now_utc()
-    loaded = known_ids(spark, existing, raw_path).withColumn("_loaded", F.lit(True))
+    loaded = known_ids(spark, existing, raw_path, log).withColumn("_loaded", F.lit(True))
     dead_before = known_dead(spark, dead_path).withColumn("_dead_before", F.lit(True))
     d = decode(log).join(loaded, "message_id", "left").join(dead_before, "message_id", "left")
     outcome = (
@@ -227,7 +241,7 @@ def raw_append(
     Returns the rows appended by this run, read back (none on a rerun).
     """
     run_time = run_time or now_utc()
-    loaded = known_ids(spark, existing, raw_path)
+    loaded = known_ids(spark, existing, raw_path, log)
     d = decode(log).where("ok").join(loaded, "message_id", "left_anti")
     load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
     rows = raw_rows(d, load_number, load_number, run_time).checkpoint()
