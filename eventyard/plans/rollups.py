@@ -22,7 +22,9 @@ def merge_add(spark: SparkSession, rollup_path: str, delta: DataFrame, run_time=
     """Add a delta of counts into the rollup at ``rollup_path``."""
     run_time = run_time or now_utc()
     old = read_rollup(spark, rollup_path)
+    delta = delta.persist()  # read for the touched days and for the merge; one row per key
     _write_days(R.merge_add(R.touched(old, R.days_of(delta)), delta, run_time), rollup_path)
+    delta.unpersist()
     return read_rollup(spark, rollup_path)
 
 
@@ -30,8 +32,10 @@ def merge_replace(spark: SparkSession, rollup_path: str, fresh: DataFrame, run_t
     """Replace matched keys with fresh counts, insert new keys, keep absent keys."""
     run_time = run_time or now_utc()
     old = read_rollup(spark, rollup_path)
+    fresh = fresh.persist()  # read for the touched days, the kept keys and the new rows
     merged = R.merge_replace(R.touched(old, R.days_of(fresh)), fresh, run_time, applied_through)
     _write_days(merged, rollup_path)
+    fresh.unpersist()
     return read_rollup(spark, rollup_path)
 
 
