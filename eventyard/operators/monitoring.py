@@ -418,3 +418,23 @@ def arrival_lag_profile(raw: DataFrame) -> DataFrame:
             "late_7d",
         )
     )
+
+HEALTH_REPORT_SQL = f"""
+WITH throughput AS ({INGEST_THROUGHPUT_SQL}),
+log AS (SELECT CAST(count(*) AS BIGINT) AS log_length FROM event_log),
+lag AS (SELECT CAST(count(*) AS BIGINT) AS lag FROM event_log l
+        WHERE l.message_id NOT IN (SELECT message_id FROM events_raw WHERE message_id IS NOT NULL)
+          AND l.message_id NOT IN (SELECT _original_id FROM dead_letters WHERE _original_id IS NOT NULL)),
+fresh AS (SELECT coalesce((epoch_us(TIMESTAMPTZ '2024-04-01 00:10:00+00') - epoch_us(max(updated_at))) / 1e6 > 300, true)
+                 AS stale FROM daily_counts),
+oor AS (SELECT CAST(count(*) AS BIGINT) AS out_of_range_rows FROM events_raw
+        WHERE CAST(timezone('UTC', "timestamp") AS DATE) < DATE '2024-03-01'
+           OR CAST(timezone('UTC', "timestamp") AS DATE) > DATE '2024-04-08'),
+drops AS (SELECT CAST(count(*) AS BIGINT) AS drop_alerts FROM throughput
+          WHERE drop_alert AND started_at >= TIMESTAMP '2024-03-31 00:10:00' AND started_at <= TIMESTAMP '2024-04-01 00:10:00')
+SELECT log_length, lag, log_length > 500000 AS length_alert, lag > 10000 AS lag_alert, stale, out_of_range_rows,
+       drop_alerts,
+       NOT (log_length > 500000) AND NOT (lag > 10000) AND NOT stale AND out_of_range_rows = 0 AND drop_alerts = 0
+         AS healthy
+FROM log, lag, fresh, oor, drops
+"""
