@@ -70,38 +70,47 @@ def _ts(value: str) -> dt.datetime:
 
 
 def bulk_request_scan(spark, root):
+    """One row per element of each request's events array, in list order."""
     return bulk.bulk_request_scan(_t(spark, root, "bulk_requests"))
 
 
 def normalize_strings(spark, root):
+    """Type, actor and source of each event object with outer whitespace stripped."""
     return bulk.normalize_strings(_t(spark, root, "bulk_requests"))
 
 
 def validate_fields(spark, root):
+    """The required-field rules each event object breaks."""
     return bulk.validate_fields(_t(spark, root, "bulk_requests"))
 
 
 def reject_unknown_fields(spark, root):
+    """Undeclared keys on requests and on their events."""
     return bulk.reject_unknown_fields(_t(spark, root, "bulk_requests"))
 
 
 def default_attributes(spark, root):
+    """Each event's attributes object ('{}' when absent) and whether it is valid."""
     return bulk.default_attributes(_t(spark, root, "bulk_requests"))
 
 
 def parse_event_time(spark, root):
+    """Each event's timestamp as a UTC instant, or NULL when invalid."""
     return bulk.parse_event_time(_t(spark, root, "bulk_requests"))
 
 
 def validate_requests(spark, root):
+    """202, 413 or 422 for every request line (at most 5,000 events)."""
     return bulk.validate_requests(_t(spark, root, "bulk_requests"), max_events=bulk.MAX_EVENTS)
 
 
 def assign_request_id(spark, root):
+    """Canonical, generated or rejected request id of each JSON-object line."""
     return bulk.assign_request_id(_t(spark, root, "bulk_requests"))
 
 
 def ingest_receipts(spark, root):
+    """Write and return one queue-mode receipt per line; stream_len counts the existing log."""
     out = run_dir(spark, "receipts")
     return ingest.ingest_receipts(
         spark, _t(spark, root, "bulk_requests"), _t(spark, root, "event_log"), f"{out}/receipts"
@@ -109,6 +118,7 @@ def ingest_receipts(spark, root):
 
 
 def bulk_ingest_queue(spark, root):
+    """The whole queue ingest: validate, write receipts, append admitted events to a new log."""
     out = run_dir(spark, "bulk-ingest")
     return ingest.bulk_ingest_queue(
         spark,
@@ -128,10 +138,12 @@ def event_log_encode(spark, root):
 
 
 def event_log_decode(spark, root):
+    """Every log message decoded to typed fields, with whether it can load."""
     return log.event_log_decode(_t(spark, root, "event_log"))
 
 
 def direct_ingest(spark, root):
+    """Write admitted events straight to a new raw table (no log) with bypass-queue receipts."""
     out = run_dir(spark, "direct")
     return ingest.direct_ingest(spark, _t(spark, root, "bulk_requests"), f"{out}/raw", f"{out}/receipts")
 
@@ -140,11 +152,13 @@ def direct_ingest(spark, root):
 
 
 def raw_append(spark, root):
+    """Append the loadable log messages to a new raw table by day; a rerun adds nothing."""
     out = run_dir(spark, "raw-append")
     return loader.raw_append(spark, _t(spark, root, "event_log"), f"{out}/raw")
 
 
 def log_to_raw_load(spark, root):
+    """The whole loader over the log: outcome per message against the exported raw rows."""
     out = run_dir(spark, "log-load")
     return loader.load_log(
         spark, _t(spark, root, "event_log"), f"{out}/raw", f"{out}/dead", existing=_t(spark, root, "events_raw")
@@ -152,6 +166,7 @@ def log_to_raw_load(spark, root):
 
 
 def dead_letter_route(spark, root):
+    """Load what can load and dead-letter the rest (or messages delivered three times)."""
     out = run_dir(spark, "route")
     return loader.dead_letter_route(
         spark, _t(spark, root, "event_log"), _t(spark, root, "pending_entries"), f"{out}/raw", f"{out}/dead"
@@ -159,6 +174,7 @@ def dead_letter_route(spark, root):
 
 
 def dead_letter_replay(spark, root):
+    """Replay the latest entry of each dead letter into a new raw table unless already loaded."""
     out = run_dir(spark, "replay")
     return loader.dead_letter_replay(
         spark, _t(spark, root, "dead_letters"), _t(spark, root, "events_raw"), f"{out}/raw"
@@ -166,6 +182,7 @@ def dead_letter_replay(spark, root):
 
 
 def pending_recovery(spark, root):
+    """Decide and carry out acknowledge, reload, dead-letter or missing for pending messages."""
     out = run_dir(spark, "pending")
     raw = _t(spark, root, "events_raw")
     decisions = monitoring.pending_recovery(_t(spark, root, "pending_entries"), _t(spark, root, "event_log"), raw)
@@ -176,46 +193,57 @@ def pending_recovery(spark, root):
 
 
 def raw_range_scan(spark, root):
+    """Raw rows from 10 March (inclusive) to 13 March (exclusive), reading only those days."""
     return reads.raw_range_scan(_raw(spark, root), RANGE_SINCE, RANGE_UNTIL)
 
 
 def raw_window_filter(spark, root):
+    """Raw 'web' rows of the hour from 14:00 on 20 March."""
     return reads.raw_window_filter(_raw(spark, root), since=HOUR_SINCE, until=HOUR_UNTIL, source="web")
 
 
 def raw_events_latest(spark, root):
+    """The 100 newest raw rows of the hour from 14:00 on 20 March."""
     return reads.raw_events_latest(_raw(spark, root), limit=100, since=HOUR_SINCE, until=HOUR_UNTIL)
 
 
 def actor_history(spark, root):
+    """The monitoring actor's 100 newest events since 24 March."""
     return reads.actor_history(_raw(spark, root), HOT_ACTOR, RECENT_SINCE)
 
 
 def events_by_type(spark, root):
+    """The first 500 'error_raised' events since 24 March, in time order."""
     return reads.events_by_type(_raw(spark, root), "error_raised", RECENT_SINCE)
 
 
 def daily_type_counts(spark, root):
+    """Rows per day and type from 10 to 13 March."""
     return reads.daily_type_counts(_raw(spark, root), RANGE_SINCE, RANGE_UNTIL)
 
 
 def last_24h_summary(spark, root):
+    """Per type and source, rows since 30 March 12:00 with first and last time."""
     return reads.last_24h_summary(_raw(spark, root), AS_OF_NOON)
 
 
 def attribute_filter(spark, root):
+    """Raw rows whose attribute 'region' is 'eu-west'."""
     return reads.attribute_filter(_raw(spark, root), "region", "eu-west")
 
 
 def dedup_events(spark, root):
+    """Raw rows without redeliveries: the first arrival per (actor, type, event time)."""
     return reads.dedup_events(_raw(spark, root))
 
 
 def daily_rollup(spark, root):
+    """The daily rollup recounted from every raw row."""
     return R.daily_rollup(_raw(spark, root))
 
 
 def flat_table_copy(spark, root):
+    """Copy up to 100,000 raw rows by id into a new unpartitioned table."""
     out = run_dir(spark, "flat")
     return maintenance.flat_table_copy(spark, _t(spark, root, "events_raw"), f"{out}/flat", n=100_000)
 
@@ -231,12 +259,14 @@ def _loaded_copy(spark: SparkSession, root: str, path: str) -> str:
 
 
 def cluster_raw_table(spark, root):
+    """Compact the days before 31 March of a loader-style raw copy into few sorted files."""
     out = run_dir(spark, "cluster")
     path = _loaded_copy(spark, root, f"{out}/raw")
     return maintenance.cluster_raw_table(spark, path, AS_OF_NOON).select(*schemas.RAW_COLUMNS, "day")
 
 
 def raw_retention(spark, root):
+    """Drop raw days older than 14 days before 31 March from a registered copy; returns the plan."""
     out = run_dir(spark, "retention")
     path = _loaded_copy(spark, root, f"{out}/raw")
     table = "raw_" + out.rsplit("-", 1)[-1]
@@ -248,14 +278,17 @@ def raw_retention(spark, root):
 
 
 def partition_coverage(spark, root):
+    """Rows per expected day from 27 March to 4 April, zeros included."""
     return monitoring.partition_coverage(_raw(spark, root), "2024-03-28 12:00:00", lookahead=7)
 
 
 def out_of_range_events(spark, root):
+    """Raw rows dated outside 1 March to 7 April."""
     return monitoring.out_of_range_events(_raw(spark, root), "2024-03-01", "2024-04-07")
 
 
 def stream_backlog(spark, root):
+    """Log length, first and last id, pending and unloaded messages per consumer group."""
     return monitoring.stream_backlog(
         _t(spark, root, "event_log"),
         _t(spark, root, "events_raw"),
@@ -265,14 +298,17 @@ def stream_backlog(spark, root):
 
 
 def ingest_throughput(spark, root):
+    """Rate of each loader flush against the mean of the 20 before it."""
     return monitoring.ingest_throughput(_t(spark, root, "batch_flushes"), _t(spark, root, "events_raw"))
 
 
 def rollup_freshness(spark, root):
+    """Whether the stored rollup was refreshed within five minutes of 1 April 00:10."""
     return reads.rollup_freshness(_rollup(spark, root), AS_OF_AFTER_STOP)
 
 
 def health_report(spark, root):
+    """One row of loader health flags at 1 April 00:10."""
     return monitoring.health_report(
         _t(spark, root, "event_log"),
         _raw(spark, root),
@@ -287,6 +323,7 @@ def health_report(spark, root):
 
 
 def ingest_reconciliation(spark, root):
+    """Per arrival day, what became of every logged message."""
     return monitoring.ingest_reconciliation(
         _t(spark, root, "event_log"),
         _t(spark, root, "events_raw"),
@@ -296,14 +333,17 @@ def ingest_reconciliation(spark, root):
 
 
 def flush_mode_rates(spark, root):
+    """Rows, seconds and events per second per loader write mode."""
     return monitoring.flush_mode_rates(_t(spark, root, "batch_flushes"), _t(spark, root, "events_raw"))
 
 
 def arrival_lag_profile(spark, root):
+    """How late raw rows arrive, per arrival day."""
     return monitoring.arrival_lag_profile(_t(spark, root, "events_raw"))
 
 
 def dead_letter_summary(spark, root):
+    """Dead letters per reason: entries, messages, first and last time."""
     return monitoring.dead_letter_summary(_t(spark, root, "dead_letters"))
 
 
@@ -311,44 +351,54 @@ def dead_letter_summary(spark, root):
 
 
 def rollup_filter(spark, root):
+    """Stored 'api_call' rollup rows from 10 to 20 March."""
     return reads.rollup_filter(_rollup(spark, root), "2024-03-10", "2024-03-20", None, "api_call", "").select(
         "day", "event_type", "source", "count", "updated_at"
     )
 
 
 def daily_counts_page(spark, root):
+    """The first 500 stored rollup rows of March, newest day and largest count first."""
     return reads.daily_counts_page(_rollup(spark, root), limit=500, start_date=MONTH_START, end_date=MONTH_END)
 
 
 def daily_counts_cursor(spark, root):
+    """Pages of seven rows from 20 to 31 March walked with the day cursor."""
     return reads.daily_counts_cursor(_rollup(spark, root), limit=7, start_date=PAGE_START, end_date=PAGE_END)
 
 
 def daily_counts_lossless_cursor(spark, root):
+    """Pages of seven rows from 20 to 31 March walked with the full-key cursor."""
     return reads.daily_counts_lossless_cursor(_rollup(spark, root), limit=7, start_date=PAGE_START, end_date=PAGE_END)
 
 
 def top_event_types(spark, root):
+    """The ten event types with the largest March totals."""
     return reads.top_event_types(_rollup(spark, root), MONTH_START, MONTH_END, n=10)
 
 
 def source_totals(spark, root):
+    """March totals of every source."""
     return reads.source_totals(_rollup(spark, root), MONTH_START, MONTH_END)
 
 
 def summary_totals(spark, root):
+    """March total events and distinct types and sources."""
     return reads.summary_totals(_rollup(spark, root), MONTH_START, MONTH_END)
 
 
 def events_summary(spark, root):
+    """The March summary record: totals, distinct counts, top ten types, all sources."""
     return reads.events_summary(_rollup(spark, root), MONTH_START, MONTH_END, top_n=10)
 
 
 def distinct_event_types(spark, root):
+    """Every event type in the stored rollup, in code-point order."""
     return reads.distinct_event_types(_rollup(spark, root))
 
 
 def daily_volume_trend(spark, root):
+    """Daily totals for the week ending 31 March, oldest first."""
     return reads.daily_volume_trend(_rollup(spark, root), as_of=MONTH_END)
 
 
@@ -378,10 +428,12 @@ def _rollup_copy(spark, root, name):
 
 
 def daily_rollup_columns(df: DataFrame) -> DataFrame:
+    """The rollup columns reports show (without the progress marker)."""
     return df.select("day", "event_type", "source", "count", "updated_at")
 
 
 def rollup_merge_add(spark, root):
+    """Add the counts of rows that arrived on 30 March to a copy of the stored rollup."""
     path = _rollup_copy(spark, root, "merge-add")
     raw = _raw(spark, root)
     arrived = raw.where((F.col("ingested_at") > F.lit(DELTA_SINCE).cast("timestamp")) & (F.col("ingested_at") <= F.lit(DELTA_UNTIL).cast("timestamp")))
@@ -389,28 +441,33 @@ def rollup_merge_add(spark, root):
 
 
 def rollup_merge_replace(spark, root):
+    """Replace keys of 25 to 31 March in a copy of the stored rollup with a recount."""
     path = _rollup_copy(spark, root, "merge-replace")
     fresh = R.recount_range(_raw(spark, root), "2024-03-25", MONTH_END)
     return daily_rollup_columns(rollups.merge_replace(spark, path, fresh))
 
 
 def rollup_incremental(spark, root):
+    """Add rows that arrived on 30 March to a copy of the rollup, with progress markers."""
     path = _rollup_copy(spark, root, "incremental")
     rollup, _, _ = rollups.incremental(spark, path, _raw(spark, root), _ts(DELTA_SINCE), _ts(DELTA_UNTIL))
     return rollup.select(*R.ROLLUP_COLUMNS)
 
 
 def rollup_recompute_recent(spark, root):
+    """Recount from 30 March onward (rows arrived by 31 March 12:00) into a rollup copy."""
     path = _rollup_copy(spark, root, "recompute")
     return daily_rollup_columns(rollups.recompute_recent(spark, path, _raw(spark, root), _ts(AS_OF_NOON)))
 
 
 def rollup_backfill(spark, root):
+    """Recount 5 to 7 March into a copy of the stored rollup."""
     path = _rollup_copy(spark, root, "backfill")
     return daily_rollup_columns(rollups.backfill(spark, path, _raw(spark, root), "2024-03-05", "2024-03-07"))
 
 
 def rollup_drift_audit(spark, root):
+    """March keys whose stored count differs from a recount of raw rows."""
     return R.drift_audit(_rollup(spark, root), _raw(spark, root), MONTH_START, MONTH_END)
 
 
@@ -424,6 +481,7 @@ def _log_folder(spark, root, out):
 
 
 def stream_ingest(spark, root):
+    """Stream the log into a new raw table and dead-letter sink; returns the loaded rows."""
     out = run_dir(spark, "stream-ingest")
     log_path = _log_folder(spark, root, out)
     SL.run_loader(spark, log_path, f"{out}/raw", f"{out}/dead", f"{out}/checkpoint", files_per_trigger=1)
@@ -453,6 +511,7 @@ def _raw_stream_source(spark, root, out):
 
 
 def stream_daily_rollup(spark, root):
+    """Keep a copy of the rollup current from streamed raw rows, then recount recent days."""
     out = run_dir(spark, "stream-rollup")
     rollup_path = stage_rollup(spark, root, f"{out}/rollup")
     source = _raw_stream_source(spark, root, out)
@@ -469,6 +528,7 @@ def stream_daily_rollup(spark, root):
 
 
 def stream_late_events(spark, root):
+    """Stream every raw row into an empty rollup; late rows count under their own day."""
     out = run_dir(spark, "late-events")
     source = _raw_stream_source(spark, root, out)
     return SR.late_event_rollup(spark, SR.stream_raw(spark, source, files_per_trigger=64), f"{out}/rollup", f"{out}/checkpoint")
