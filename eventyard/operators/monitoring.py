@@ -140,6 +140,8 @@ def ingest_throughput(flushes: DataFrame, raw: DataFrame) -> DataFrame:
     duration = times.seconds_between(F.col("started_at"), F.col("finished_at"))
     rate = F.when(duration.isNull(), F.lit(None)).when(duration == 0, F.lit(0.0)).otherwise(F.col("rows") / duration)
     f = f.withColumn("duration_s", duration.cast("double")).withColumn("events_per_s", rate.cast("double"))
+    # One row per flush, kept so the running count's passes do not rescan the raw table.
+    f = f.checkpoint()
     known = F.col("events_per_s").isNotNull().cast("long")
     f = running_total(f, ["started_at", "batch_id"], known, "_known_through")
     # Index of a flush among flushes with a known rate, and how many known ones precede it.
