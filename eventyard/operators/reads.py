@@ -217,7 +217,11 @@ def events_summary(rollup: DataFrame, start_date=None, end_date=None, top_n: int
 
 
 def distinct_event_types(rollup: DataFrame) -> DataFrame:
-    """Distinct event types anywhere in the rollup, in code-point order, numbered from 1."""
+    """Distinct event types anywhere in the rollup, in code-point order, numbered from 1.
+
+    The distinct step is a partial aggregate; only the distinct types (the vocabulary, not the
+    events) are numbered in one ordered pass.
+    """
     types = rollup.select("event_type").distinct()
     return numbered(types, [F.col("event_type")]).select("position", "event_type")
 
