@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import byte_bpe, near_duplicates, packing, toxicity
+from eventyard.llm import byte_bpe, near_duplicates, packing, toxicity, vector_duplicates, vector_search
 from eventyard.session import configure
 
 
@@ -58,3 +58,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def find_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of the same label with a cosine of 0.98 or more."""
+    return vector_duplicates.vector_duplicates(_table(spark, folder, "embeddings"), least=0.98)
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is divisible by 100."""
+    return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
