@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import byte_bpe, near_duplicates, packing, toxicity, vector_duplicates, vector_search
+from eventyard.llm import byte_bpe, language_model, near_duplicates, packing, toxicity, vector_duplicates, vector_search
 from eventyard.session import configure
 
 
@@ -68,3 +68,10 @@ def find_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100."""
     return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine folds in ten."""
+    documents = _table(spark, folder, "documents")
+    scored = language_model.score_texts(documents, _fold(10) != 0, _tokenizer("piece_bpe_32k.model"))
+    return scored.withColumn("held_out", F.coalesce(_fold(10) == 0, F.lit(True)))
