@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import byte_bpe, language_model, near_duplicates, packing, toxicity, vector_duplicates, vector_search
+from eventyard.llm import byte_bpe, language_model, line_dedup, near_duplicates, packing, secret_scan, toxicity, vector_duplicates, vector_search
 from eventyard.session import configure
 
 
@@ -75,3 +75,22 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     scored = language_model.score_texts(documents, _fold(10) != 0, _tokenizer("piece_bpe_32k.model"))
     return scored.withColumn("held_out", F.coalesce(_fold(10) == 0, F.lit(True)))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and places of those with a known form, and places of all."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = secret_scan.train(secret_scan.labelled_strings(documents))
+    spans = secret_scan.find_secrets(documents, model).select("doc_id", "spans")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return spans.select(
+        "doc_id",
+        *(count(kind) for kind, _, _ in secret_scan.BASE),
+        F.sha2(secret_scan.span_text(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, word for word or nearly so."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -23,7 +23,7 @@ from eventyard.llm.components import components, stored
 from eventyard.llm.words import plain_words
 from eventyard.session import run_dir
 
-BANDS, ROWS = 16, 5  # at a similarity of 0.85 a pair shares no bucket once in 12,000 times
+BANDS, ROWS = 20, 5  # at a similarity of 0.8 a pair shares no bucket once in 2,800 times, at 0.85 once in 120,000
 SKETCH = 256
 _SEEDS = np.random.default_rng(17).integers(1, 2**32, BANDS * ROWS, dtype="uint32") | np.uint32(1)
 _MIX = np.random.default_rng(18).integers(1, 2**63, 64, dtype="uint64") | np.uint64(1)
