@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC days, last-wins duplicate JSON keys (as Python's parser does),
-# micro-second Parquet timestamps (so time statistics can skip row groups), adaptive execution.
+# micro-second Parquet timestamps (so time statistics can skip row groups), adaptive execution, and
+# batches of few rows for Python workers, since a row can hold a long text.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -16,6 +17,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
