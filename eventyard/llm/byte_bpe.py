@@ -42,15 +42,15 @@ class Vocabulary:
             self.tokens[rank] = token
             lengths[token[-1]].add(len(token))
         self.longest = max(map(len, ranks))
-        # Lengths of the tokens that end in each byte and fit into that many bytes, the longest first.
+        # Lengths of the tokens that end in each byte and fit into that many bytes.
         self.lengths = [
-            [sorted((n for n in lengths[b] if n <= room), reverse=True) for room in range(self.longest + 1)]
+            [sorted(n for n in lengths[b] if n <= room) for room in range(self.longest + 1)]
             for b in range(256)
         ]
         self._halves = functools.cache(self._halves)
         self._right_edge = functools.cache(self._right_edge)
         self._left_edge = functools.cache(self._left_edge)
-        self.may_meet = Memo(self._may_meet, 1_000_000)
+        self.may_meet = Memo(self._may_meet)
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -167,7 +167,10 @@ class Encoder:
         return np.array(PrefixTable(self.vocabulary, match.encode()).ids(), "<i4").tobytes()
 
     def _encode_part(self, part: str) -> bytes:
-        return b"".join([self._encode_match(m) if len(m) > 64 else self._matches[m] for m in self.pattern.findall(part)])
+        found = self.pattern.findall(part)
+        if len(found) == 1:  # the part itself will be kept
+            return self._encode_match(part)
+        return b"".join([self._encode_match(m) if len(m) > 64 else self._matches[m] for m in found])
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""

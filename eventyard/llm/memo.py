@@ -12,7 +12,7 @@ class Memo(dict):
     one, and entries of the old generation that are asked for again move to the new one.
     """
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    def __init__(self, compute: Callable, limit: int = 200_000):
         super().__init__()
         self.compute, self.limit, self.old = compute, limit, {}
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import math
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,24 +29,39 @@ PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 
 
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer that drops white space and never joins words across it."""
+    """Token ids of texts, for a tokenizer that drops white space and case and never joins letters with what
+    follows them."""
 
-    def __init__(self, path: str, keep: int = 500_000):
+    # Leading letters, and a rest that cannot change them: no ASCII character combines with a letter.
+    _halves = re.compile(r"([^\W\d_]+)(?![^\W\d_])([\x00-\x7f].*)", re.DOTALL).fullmatch
+
+    def __init__(self, path: str, keep: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._keep, self._ids = keep, {}
+        self._keep, self._words, self._parts = keep, {}, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; each new word is encoded once."""
+        """Ids of each text as little-endian 32-bit integers; words and parts of words seen lately are kept."""
         words = [find_words(t) for t in texts]
-        if len(self._ids) > self._keep:
-            self._ids = {}
-        new = list(set().union(*words).difference(self._ids))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._ids.__getitem__, w)) for w in words]
+        wanted, cut = set().union(*words), {}
+        if len(self._words) > self._keep:
+            self._words = {w: self._words[w] for w in wanted if w in self._words}
+        for word in wanted.difference(self._words):
+            halves = self._halves(word)
+            # One letter becomes a letter and a mark in lower case, and marks do join with what follows.
+            parts = halves.groups() if halves and "\u0130" not in word else (word,)
+            cut[word] = [p.lower() if p.isascii() else p for p in parts]
+        wanted = set().union(*cut.values())
+        if len(self._parts) > self._keep:
+            self._parts = {p: self._parts[p] for p in wanted if p in self._parts}
+        new = list(wanted.difference(self._parts))
+        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._parts[part] = array("I", found.ids).tobytes()
+        for word, parts in cut.items():
+            self._words[word] = b"".join([self._parts[p] for p in parts])
+        return [b"".join(map(self._words.__getitem__, w)) for w in words]
 
 
 @functools.cache
