@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ def nearest_neighbours(
     quantisers, ``halves`` centroids each (64 at most), are fitted on at most ``sample`` vectors; every
     vector is indexed. A query looks at this ``share`` of all vectors or a few more. The default finds nine
     in ten true neighbours even among vectors without any clusters; clustered ones need far less. Vectors that are null, zero or not finite,
-    of another length than the first one sampled, or without a key take no part. Of equal vectors only the
+    of another length than most, or without a key take no part. Of equal vectors only the
     k + 1 smallest keys can be answers, so only those are indexed.
     """
     root = run_dir(vectors.sparkSession, "vector-search")
@@ -74,7 +75,8 @@ def nearest_neighbours(
     sampled = [r["data"] for r in rows.select("data").orderBy(F.xxhash64("id", "high")).limit(sample).collect()]
     if not sampled:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, `{key}` long, score double")
-    points = np.array([np.frombuffer(v) for v in sampled if len(v) == len(sampled[0])])
+    usual = mode(map(len, sampled))
+    points = np.array([np.frombuffer(v) for v in sampled if len(v) == usual])
     width, cut = points.shape[1], points.shape[1] // 2
     one, two = centroids(points[:, :cut], halves), centroids(points[:, cut:], halves)
 
