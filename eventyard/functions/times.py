@@ -19,10 +19,12 @@ MAX_MICROS = 253402300799999999
 MIN_MICROS = -62135596800000000
 
 # An ISO 8601 date, optionally followed by 'T' or a space, hh:mm[:ss][.fraction] and an offset.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 # A date-time without seconds: the seconds are added as ':00' before the cast.
-NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=Z|[+-]|$)"
-DIGITS = r"^[0-9]+$"
+NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})\z"
+# The offset of a date-time; a date alone has none.
+OFFSET = r"(?<=:\d\d|\.\d{1,60})(Z|[+-]\d{2}:\d{2})\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def _from_epoch(number: Column) -> Column:
@@ -39,12 +41,16 @@ def parse_time_text(text: Column) -> Column:
     """Parse a time string by the accepted forms above.
 
     ``text`` should be a plain column (it is referenced several times). After the pattern
-    check, the cast reads the offset, cuts fractions to microseconds, and takes a missing
-    offset in the session zone, which ``session.configure`` sets to UTC.
+    check, the cast cuts fractions to microseconds and reads the time in the session zone, which
+    ``session.configure`` sets to UTC; the offset, which may be more than a cast allows, is taken off.
     """
-    with_seconds = F.regexp_replace(text, NO_SECONDS, "$1:00")
+    offset = F.regexp_extract(text, OFFSET, 1)
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    signed = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    local = F.regexp_replace(F.regexp_replace(text, OFFSET, ""), NO_SECONDS, "$1:00").try_cast("timestamp")
+    instant = F.timestamp_micros(F.unix_micros(local) - F.coalesce(signed, F.lit(0)).cast("long") * 60_000_000)
     return F.when(text.rlike(DIGITS), _from_epoch(text.try_cast("decimal(38,0)"))).when(
-        text.rlike(ISO_TIME), _in_range(with_seconds.try_cast("timestamp"))
+        text.rlike(ISO_TIME), _in_range(instant)
     )
 
 

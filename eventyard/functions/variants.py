@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text; NULL when it is not valid JSON. Repeated keys keep the last value."""
-    return F.try_parse_json(text)
+    """Parse JSON text; NULL when it is not valid JSON. Repeated keys keep the last value.
+
+    The parser stops after the first value, so the text is also read as a member of an object that ends
+    in a key made from the text: what follows the value would hide that key or break the object.
+    """
+    end = F.xxhash64(text).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"'), end, F.lit('":0}')))
+    return F.when(keys == F.array(F.lit("value"), end), F.try_parse_json(text))
 
 
 def kind(v: Column) -> Column:

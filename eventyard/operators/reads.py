@@ -265,7 +265,7 @@ def time_window(raw: DataFrame, since=None, until=None) -> DataFrame:
     if since is not None:
         out = out.where((d >= F.to_date(_ts(since))) & (F.col("timestamp") >= _ts(since)))
     if until is not None:
-        out = out.where((d <= F.to_date(_ts(until))) & (F.col("timestamp") < _ts(until)))
+        out = out.where((d <= F.to_date(_ts(until) - F.expr("INTERVAL 1 MICROSECOND"))) & (F.col("timestamp") < _ts(until)))
     return out
 
 
