@@ -266,12 +266,10 @@ def cluster_raw_table(spark, root):
 
 
 def raw_retention(spark, root):
-    """Drop raw days older than 14 days before 31 March from a registered copy; returns the plan."""
+    """Drop raw days older than 14 days before 31 March from a copy; returns the plan."""
     out = run_dir(spark, "retention")
     path = _loaded_copy(spark, root, f"{out}/raw")
-    table = "raw_" + out.rsplit("-", 1)[-1]
-    maintenance.register_raw_table(spark, table, path)
-    return maintenance.raw_retention(spark, table, keep_days=14, as_of=AS_OF_NOON)
+    return maintenance.raw_retention(spark, path, keep_days=14, as_of=AS_OF_NOON)
 
 
 # ------------------------------------------------------------------------ monitoring
@@ -484,7 +482,7 @@ def stream_ingest(spark, root):
     """Stream the log into a new raw table and dead-letter sink; returns the loaded rows."""
     out = run_dir(spark, "stream-ingest")
     log_path = _log_folder(spark, root, out)
-    SL.run_loader(spark, log_path, f"{out}/raw", f"{out}/dead", f"{out}/checkpoint", files_per_trigger=1)
+    SL.run_loader(spark, log_path, f"{out}/raw", f"{out}/dead", f"{out}/checkpoint", files_per_trigger=64)
     return SL.loaded_rows(spark, f"{out}/raw")
 
 
@@ -545,15 +543,17 @@ def stream_dedup_events(spark, root):
 
 
 def worker_service(spark, root):
-    """Run the service once over the exported log: load, keep the rollup, report coverage."""
+    """Run the service once over the exported log, beside the rows already loaded: load the rest, add it
+    to the rollup, report coverage."""
     out = run_dir(spark, "worker")
     w = Worker(
         spark,
         _log_folder(spark, root, out),
-        f"{out}/raw",
+        _loaded_copy(spark, root, f"{out}/raw"),
         f"{out}/dead",
         stage_rollup(spark, root, f"{out}/rollup"),
         f"{out}/checkpoint",
+        start_watermark=loader.now_utc(),
     )
     w.run()
     return w.coverage("2024-03-28 12:00:00")

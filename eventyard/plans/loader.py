@@ -1,9 +1,9 @@
 """Loading log messages into the raw table, and setting aside those that cannot load.
 
 Raw rows get ``id = load_number * 2**32 + index`` (unique across loads of one writer),
-``batch_id`` (the flush) and ``ingested_at`` (the load time). Writes are idempotent: a batch
-whose rows are already stored is skipped, a partly stored one has its days rewritten, and
-message ids already loaded or dead-lettered are never written again.
+``batch_id`` (the flush) and ``ingested_at`` (the load time). A load takes its number before it
+writes any row, so a load that was cut short never shares one. Message ids already loaded or
+dead-lettered are never written again, so any load can be repeated.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def now_utc() -> dt.datetime:
 
 LOADS = "_loads"
 LOADS_SCHEMA = "load BIGINT, loaded_at TIMESTAMP, day DATE"
+COMPLETE = dt.date(1, 1, 1)  # the entry that closes a load, next to those of its days
 
 
 def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str | None = None) -> int:
@@ -56,32 +57,41 @@ def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str |
     return 1 if top is None else int(top) // ID_SPAN + 1
 
 
+def reserve_load(spark: SparkSession, raw: DataFrame | None, raw_path: str, loaded_at: dt.datetime) -> int:
+    """Take the next load number of a raw table, before anything is written under it."""
+    load = next_load_number(spark, raw, raw_path)
+    spark.createDataFrame([(load, loaded_at, None)], LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{raw_path}/{LOADS}")
+    return load
+
+
 def read_loads(spark: SparkSession, raw_path: str) -> DataFrame:
     """The raw table's load record: one row per (load, day it wrote to)."""
     return spark.read.schema(LOADS_SCHEMA).parquet(f"{raw_path}/{LOADS}")
 
 
-def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.datetime, rows: DataFrame | None = None) -> None:
-    """Add a load to the raw table's ``_loads`` record, with the days its ``rows`` went to.
+def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.datetime, rows: DataFrame) -> None:
+    """Note that a load is complete, and the days its ``rows`` went to.
 
     Every row of a load is stamped ``ingested_at = loaded_at``, so the record tells which days
     hold the rows that arrived in a time window.
     """
-    if rows is None:
-        entry = spark.createDataFrame([(load, loaded_at, None)], LOADS_SCHEMA)
-    else:
-        entry = rows.select("day").distinct().select(
-            F.lit(load).cast("long").alias("load"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"), "day"
-        )
+    days = rows.select("day").unionByName(spark.createDataFrame([(COMPLETE,)], "day DATE")).distinct()
+    entry = days.select(F.lit(load).cast("long").alias("load"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"), "day")
     entry.coalesce(1).write.mode("append").parquet(f"{raw_path}/{LOADS}")
 
 
 def arrival_days(spark: SparkSession, raw_path: str, since, until) -> DataFrame | None:
-    """Days holding rows loaded in (since, until], from the load record; None without one."""
+    """Days holding rows loaded in (since, until], from the load record.
+
+    None when the record cannot tell: there is none, or a load of that time was cut short.
+    """
     if not exists(spark, f"{raw_path}/{LOADS}"):
         return None
     lo, hi = F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp")
-    return read_loads(spark, raw_path).where((F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi)).select("day").distinct()
+    loads = read_loads(spark, raw_path).where((F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi))
+    if not loads.groupBy("load").agg(F.max("day").alias("day")).where("day is null").isEmpty():
+        return None
+    return loads.where(F.col("day") > F.lit(COMPLETE)).select("day").distinct()
 
 
 def dense_index(df: DataFrame, order: list[str], out: str = "_index") -> DataFrame:
@@ -156,31 +166,13 @@ def raw_rows(decoded: DataFrame, load_number: int, batch_id, ingested_at: dt.dat
     )
 
 
-def known_ids(
-    spark: SparkSession, existing: DataFrame | None, raw_path: str, log: DataFrame | None = None
-) -> DataFrame:
-    """Message ids already in the raw table (and in ``existing``, rows loaded elsewhere).
-
-    A message is loaded after it arrived, so with ``log`` and the table's load record only the
-    days written by loads since the log's first arrival are read.
-    """
-    parts = []
-    if existing is not None:
-        parts.append(existing.select("message_id"))
+def known_ids(spark: SparkSession, existing: DataFrame | None, raw_path: str) -> DataFrame:
+    """Message ids already in the raw table (and in ``existing``, rows loaded elsewhere)."""
+    parts = [] if existing is None else [existing.select("message_id")]
     if exists(spark, raw_path):
-        stored = read_raw(spark, raw_path)
-        first = log.agg(F.min(times.ms_of_id(F.col("message_id")))).first()[0] if log is not None else None
-        days = None
-        if first is not None:
-            since = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=first - 1)
-            days = arrival_days(spark, raw_path, since, dt.datetime(9999, 1, 1))
-        if days is not None:
-            stored = stored.join(F.broadcast(days), "day", "left_semi")  # one row per day
-        parts.append(stored.select("message_id"))
-    if not parts:
-        return spark.createDataFrame([], "message_id STRING")
-    out = parts[0]
-    for p in parts[1:]:
+        parts.append(read_raw(spark, raw_path, all_days=True).select("message_id"))
+    out = spark.createDataFrame([], "message_id STRING")
+    for p in parts:
         out = out.unionByName(p)
     return out.where(F.col("message_id").isNotNull()).distinct()
 
@@ -206,7 +198,7 @@ def load_log(
     dead-letters nothing more.
     """
     run_time = run_time or now_utc()
-    loaded = known_ids(spark, existing, raw_path, log).withColumn("_loaded", F.lit(True))
+    loaded = known_ids(spark, existing, raw_path).withColumn("_loaded", F.lit(True))
     dead_before = known_dead(spark, dead_path).withColumn("_dead_before", F.lit(True))
     d = decode(log).join(loaded, "message_id", "left").join(dead_before, "message_id", "left")
     outcome = (
@@ -215,7 +207,7 @@ def load_log(
         .otherwise(F.lit("loaded"))
     )
     decided = d.withColumn("outcome", outcome).checkpoint()
-    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
+    load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing, raw_path, run_time)
     loaded = raw_rows(decided.where(F.col("outcome") == "loaded"), load_number, load_number, run_time)
     write_raw(loaded, raw_path)
     record_load(spark, raw_path, load_number, run_time, loaded)
@@ -241,9 +233,9 @@ def raw_append(
     Returns the rows appended by this run, read back (none on a rerun).
     """
     run_time = run_time or now_utc()
-    loaded = known_ids(spark, existing, raw_path, log)
+    loaded = known_ids(spark, existing, raw_path)
     d = decode(log).where("ok").join(loaded, "message_id", "left_anti")
-    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else existing, raw_path)
+    load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing, raw_path, run_time)
     rows = raw_rows(d, load_number, load_number, run_time).checkpoint()
     write_raw(rows, raw_path)
     record_load(spark, raw_path, load_number, run_time, rows)
@@ -275,11 +267,12 @@ def dead_letter_route(
 ) -> DataFrame:
     """Load what can load and dead-letter the rest, both written in the same run.
 
-    Returns the dead letters written: _original_id, _reason and the five strings as logged.
+    Messages that are already loaded or set aside are left alone. Returns the table's dead letters: _original_id, _reason and the five strings as logged.
     """
     run_time = run_time or now_utc()
-    decided = route(decode(log), deliveries(pending)).checkpoint()
-    load_number = next_load_number(spark, read_raw(spark, raw_path) if exists(spark, raw_path) else None, raw_path)
+    handled = known_ids(spark, None, raw_path).unionByName(known_dead(spark, dead_path))
+    decided = route(decode(log), deliveries(pending)).join(handled, "message_id", "left_anti").checkpoint()
+    load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else None, raw_path, run_time)
     loaded = raw_rows(decided.where(F.col("dead_reason").isNull()), load_number, load_number, run_time)
     write_raw(loaded, raw_path)
     record_load(spark, raw_path, load_number, run_time, loaded)
@@ -324,8 +317,8 @@ def dead_letter_replay(
         .otherwise(F.lit("still_invalid"))
     )
     decided = d.withColumn("outcome", outcome).checkpoint()
-    current = read_raw(spark, raw_path) if exists(spark, raw_path) else raw
-    load_number = next_load_number(spark, current, raw_path)
+    current = read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else raw
+    load_number = reserve_load(spark, current, raw_path, run_time)
     replayed = raw_rows(decided.where(F.col("outcome") == "replayed"), load_number, load_number, run_time)
     write_raw(replayed, raw_path)
     record_load(spark, raw_path, load_number, run_time, replayed)
@@ -349,8 +342,8 @@ def recover_pending(
     run_time = run_time or now_utc()
     decided = decisions.checkpoint()
     msgs = decided.dropDuplicates(["message_id"])
-    current = read_raw(spark, raw_path) if exists(spark, raw_path) else existing
-    load_number = next_load_number(spark, current, raw_path)
+    current = read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing
+    load_number = reserve_load(spark, current, raw_path, run_time)
     reloaded = raw_rows(msgs.where(F.col("action") == "reload"), load_number, load_number, run_time)
     write_raw(reloaded, raw_path)
     record_load(spark, raw_path, load_number, run_time, reloaded)

@@ -13,7 +13,7 @@ from eventyard.plans.loader import dense_index, exists
 
 # Largest n taken with a single top-k (its rows pass through one task).
 TOP_K_LIMIT = 1_000_000
-from eventyard.sources.tables import ROWS_PER_FILE, read_raw, refresh
+from eventyard.sources.tables import RETENTION, ROWS_PER_FILE, read_raw, refresh
 
 
 def flat_table_copy(spark: SparkSession, raw: DataFrame, target: str, n: int = 100_000) -> DataFrame:
@@ -60,13 +60,6 @@ def cluster_raw_table(spark: SparkSession, raw_path: str, as_of) -> DataFrame:
     return read_raw(spark, raw_path)
 
 
-def register_raw_table(spark: SparkSession, name: str, path: str) -> str:
-    """Register a day-partitioned raw folder as a catalog table with its partitions."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
-
-
 def retention_plan(raw: DataFrame, keep_days: int, as_of) -> DataFrame:
     """Days before the date of ``as_of`` minus ``keep_days`` that hold rows, with their counts."""
     cutoff = dt.date.fromisoformat(str(as_of)[:10]) - dt.timedelta(days=keep_days)
@@ -77,16 +70,14 @@ def retention_plan(raw: DataFrame, keep_days: int, as_of) -> DataFrame:
     )
 
 
-def raw_retention(spark: SparkSession, table: str, keep_days: int, as_of) -> DataFrame:
-    """Drop whole raw days older than the retention period from catalog table ``table``.
+def raw_retention(spark: SparkSession, path: str, keep_days: int, as_of) -> DataFrame:
+    """Drop whole days older than the retention period from the raw table at ``path``.
 
-    The rollup is a separate table and is not touched. Returns the plan: one row per dropped
-    day with its row count. A managed table frees the days' files; an external one drops them
-    from the table.
+    Returns the plan: one row per dropped day with its row count. The table's first day is written next
+    to its data, and ``read_raw`` reads no partition before it. The files stay for the storage's own
+    lifecycle rules to remove. The rollup is a separate table and is not touched.
     """
-    plan = retention_plan(spark.table(table), keep_days, as_of)
-    days = [(r["day"], r["row_count"]) for r in plan.collect()]
-    if days:
-        specs = ", ".join(f"PARTITION (day = DATE'{d.isoformat()}')" for d, _ in days)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    return spark.createDataFrame(days, "day DATE, row_count BIGINT")
+    plan = retention_plan(read_raw(spark, path), keep_days, as_of).checkpoint()
+    first = dt.date.fromisoformat(str(as_of)[:10]) - dt.timedelta(days=keep_days)
+    spark.createDataFrame([(first,)], "first_day DATE").coalesce(1).write.mode("append").parquet(f"{path}/{RETENTION}")
+    return plan

@@ -30,9 +30,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a day-partitioned raw table written by this library."""
-    return spark.read.schema(schemas.RAW_TABLE).parquet(path)
+RETENTION = "_retention"
+
+
+def read_raw(spark: SparkSession, path: str, all_days: bool = False) -> DataFrame:
+    """Read a day-partitioned raw table written by this library, without the days that retention dropped.
+
+    ``all_days`` reads those too, for as long as their files are there.
+    """
+    rows = spark.read.schema(schemas.RAW_TABLE).parquet(path)
+    if not all_days and _exists(spark, f"{path}/{RETENTION}"):
+        first = spark.read.schema("first_day DATE").parquet(f"{path}/{RETENTION}").agg(F.max("first_day")).first()[0]
+        rows = rows.where(F.col("day") >= F.lit(first))
+    return rows
 
 
 def with_day(raw: DataFrame) -> DataFrame:

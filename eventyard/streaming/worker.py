@@ -8,12 +8,12 @@ drain what is available and the call returns.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventyard.operators.monitoring import partition_coverage
-from eventyard.plans.loader import exists
 from eventyard.sources.tables import read_raw
 from eventyard.streaming.loader import start_loader
 from eventyard.streaming.rollup import start_rollup_stream, stream_raw
@@ -31,14 +31,23 @@ class Worker:
     start_watermark: object = None
 
     def run(self) -> None:
-        """Drain (or, with ``interval``, start) the loader, then the rollup keeper."""
+        """Drain (or, with ``interval``, start) the loader, then the rollup keeper.
+
+        The loader takes a load number in the raw table first, so even a new table has its folder when
+        the keeper starts.
+        """
         self.loader = start_loader(
-            self.spark, self.log_path, self.raw_path, self.dead_path, f"{self.checkpoint_root}/loader", interval=self.interval
+            self.spark,
+            self.log_path,
+            self.raw_path,
+            self.dead_path,
+            f"{self.checkpoint_root}/loader",
+            files_per_trigger=64,
+            interval=self.interval,
+            loaded_elsewhere=True,
         )
         if self.interval is None:
             self.loader.awaitTermination()
-        if not exists(self.spark, self.raw_path):
-            return
         self.keeper = start_rollup_stream(
             self.spark,
             stream_raw(self.spark, self.raw_path, files_per_trigger=64),
@@ -52,8 +61,11 @@ class Worker:
             self.keeper.awaitTermination()
 
     def stop(self) -> None:
+        """Stop both queries after the micro-batch they are working on."""
         for q in (getattr(self, "loader", None), getattr(self, "keeper", None)):
             if q is not None and q.isActive:
+                while q.status["isTriggerActive"] and q.isActive:
+                    time.sleep(0.1)
                 q.stop()
 
     def coverage(self, as_of, lookahead: int = 7) -> DataFrame:

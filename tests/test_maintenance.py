@@ -31,13 +31,14 @@ def test_cluster_rewrites_closed_days_only(spark, sf001):
 
 
 def test_retention_drops_old_days_from_the_table(spark, sf001):
-    plan = {r["day"]: r["row_count"] for r in jobs.raw_retention(spark, sf001).collect()}
+    path = jobs._loaded_copy(spark, sf001, f"{run_dir(spark, 'test-retention')}/raw")
     raw = jobs._t(spark, sf001, "events_raw").select(F.to_date("timestamp").alias("day"))
-    want = {r["day"]: r["count"] for r in raw.where(F.col("day") < F.lit("2024-03-17").cast("date")).groupBy("day").count().collect()}
-    assert plan == want
-    tables = [t.name for t in spark.catalog.listTables() if t.name.startswith("raw_")]
-    left = spark.table(tables[-1]).agg(F.min("day")).first()[0]
-    assert left >= dt.date(2024, 3, 17)
+    want = {r["day"]: r["count"] for r in raw.groupBy("day").count().collect()}
+    old = {day for day in want if day < dt.date(2024, 3, 17)}
+    plan = {r["day"]: r["row_count"] for r in maintenance.raw_retention(spark, path, 14, "2024-03-31 12:00:00").collect()}
+    assert plan == {day: want[day] for day in old}
+    left = {r["day"]: r["count"] for r in read_raw(spark, path).groupBy("day").count().collect()}
+    assert left == {day: n for day, n in want.items() if day not in old}
 
 
 def test_layouts_agree(spark, sf001):
