@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines, by an exact set-similarity join in column expressions.
 
 A line is its set of words. The words of each line are ordered by rarity, so two similar lines share one
-of their first few; only those prefixes are joined. The lengths of two lines and the places of a common
-word bound what they can share at most, which drops most pairs before their words are compared.
+of their first few; only those prefixes are joined. The lengths of two lines, the places of a common word
+and the parities of their words bound what they can share at most, which drops most pairs before their
+words are compared.
 """
 
 from __future__ import annotations
@@ -21,8 +22,22 @@ LINE = ["key", "version", "line"]
 
 def word_hashes(line: Column) -> Column:
     """Hashes of a line's distinct words, which lie between white space; case does not matter."""
-    words = F.split(F.translate(F.lower(line), "\t\r\v\f", "    "), " ")
-    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.array_remove(F.array_distinct(F.transform(_split_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+
+
+def _split_words(text: Column) -> Column:
+    """Words of a text; an empty one where it starts or ends with white space."""
+    return F.split(F.lower(text), "[ \\t-\\r]+")
+
+
+def once(value: Column) -> Column:
+    """A generator of one row: filters and later columns use the value without computing it again."""
+    return F.explode_outer(F.array(value))
+
+
+def parities(words: Column) -> Column:
+    """64 bits; each word flips one. Two sets differ in at least as many words as their bits differ."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
 def _bucket(word: Column) -> Column:
@@ -30,7 +45,7 @@ def _bucket(word: Column) -> Column:
 
 
 def similar_lines(lines: DataFrame, percent: int, root: str) -> DataFrame:
-    """Pairs of word sets (id, n, prefix) that may be similar, as (a, b); prefixes start with the rarest word.
+    """Pairs of word sets (id, n, bits, prefix) that may be similar, as (a, b); prefixes start with the rarest word.
 
     The longer set (a) offers as many words as it must share one of with any similar set, the shorter one
     (b) the fewer that suffice against longer sets.
@@ -39,12 +54,14 @@ def similar_lines(lines: DataFrame, percent: int, root: str) -> DataFrame:
     longer = n - F.ceil(n * percent / 100) + 1
     shorter = n - F.ceil(n * (2 * percent / (100 + percent)) - 1e-9) + 1
     place = lambda size: F.posexplode(F.slice("prefix", 1, size.cast("int"))).alias("place", "word")
-    a, b = (lines.select(*(F.col(c).alias(f"{c}_{s}") for c in ("id", "n")), place(size)).withColumnRenamed("place", f"place_{s}") for s, size in (("a", longer), ("b", shorter)))
+    a, b = (lines.select(*(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "bits")), place(size)).withColumnRenamed("place", f"place_{s}") for s, size in (("a", longer), ("b", shorter)))
     fits = (F.col("n_b") <= F.col("n_a")) & (F.col("n_b") * 100 >= F.col("n_a") * percent) & ((F.col("n_b") < F.col("n_a")) | (F.col("id_b") < F.col("id_a")))
     # Places count from 0: this word and all after it.
     room = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     needed = (F.col("n_a") + F.col("n_b")) * percent / (100 + percent)
-    return stored(a.join(b, "word").where(fits & (room >= needed - 1e-9)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), f"{root}/pairs")
+    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    possible = (room >= needed - 1e-9) & (differing <= F.col("n_a") + F.col("n_b") - 2 * needed + 1e-9)
+    return stored(a.join(b, "word").where(fits & possible).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), f"{root}/pairs")
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 5) -> DataFrame:
@@ -55,34 +72,35 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     do null and empty texts and rows without a key. Rows of equal key and text count as one document.
     """
     root = run_dir(documents.sparkSession, "line-dedup")
-    identity = [F.col(key).alias("key"), F.xxhash64(text).alias("version")]
-    split = documents.where(F.col(key).isNotNull()).select(*identity, F.posexplode(F.split(text, "\n", -1)).alias("line", "content"))
+    texts = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    split = texts.select("key", "version", F.posexplode_outer(F.split("text", "\n", -1)).alias("line", "content"))
 
     # How often words occur, by groups of words: a table of fixed size for all tasks.
-    hashed = split.select(*LINE, word_hashes(F.col("content")).alias("words")).where(F.size("words") >= least)
-    counted = hashed.select(F.explode("words").alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count().collect()
+    words = texts.select(F.explode_outer(_split_words(F.col("text"))).alias("word")).where("word <> ''")
+    counted = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     common = [0] * BUCKETS
     for row in counted:
         common[row["bucket"]] = min(row["count"], 2**31 - 1)
     table = F.from_json(F.lit(json.dumps(common)), "array<int>")
     # One number for each word: its frequency above the lower half of its hash. Numbers sort by rarity.
     ranked = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(table, _bucket(w).cast("int")).cast("long"), 32).bitwiseOR(w.bitwiseAND(0xFFFFFFFF))))
-    lines = hashed.select(*LINE, F.size("words").alias("n"), ranked.alias("words"))
-    lines = lines.select(*LINE, "n", F.xxhash64("words").alias("id"), F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")).alias("prefix"))
+    hashed = split.select(*LINE, once(word_hashes(F.col("content"))).alias("words")).where(F.size("words") >= least)
+    lines = hashed.select(*LINE, F.size("words").alias("n"), once(ranked).alias("words"))
+    lines = lines.select(*LINE, "n", F.xxhash64("words").alias("id"), parities(F.col("words")).alias("bits"), F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")).alias("prefix"))
     lines = stored(lines, f"{root}/lines")
 
-    sets = lines.groupBy("id").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    sets = lines.groupBy("id").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
     sets = stored(sets, f"{root}/sets")
     pairs = similar_lines(sets, percent, root)
 
     # Compare the words themselves: the lines come from their documents again.
-    texts = documents.where(F.col(key).isNotNull()).select(*identity, F.col(text).alias("text"))
     places = pairs
     for s in "ab":
         where = sets.select(F.col("id").alias(s), F.col("first").alias(f"first_{s}"))
         places = places.join(where, s)
-    wanted = places.select(F.explode(F.array("first_a", "first_b")).alias("p")).select("p.*").distinct()
-    content = texts.join(wanted, ["key", "version"]).select(F.struct(*LINE).alias("first"), word_hashes(F.get(F.split("text", "\n", -1), F.col("line"))).alias("words"))
+    wanted = places.select(F.explode(F.array("first_a", "first_b")).alias("p")).groupBy("p.key", "p.version").agg(F.collect_set("p.line").alias("lines"))
+    parts = texts.join(wanted, ["key", "version"]).select("key", "version", "lines", once(F.split("text", "\n", -1)).alias("parts"))
+    content = parts.select("key", "version", F.explode("lines").alias("line"), "parts").select(F.struct(*LINE).alias("first"), word_hashes(F.get("parts", F.col("line"))).alias("words"))
     content = stored(content.dropDuplicates(["first"]), f"{root}/content")
     for s in "ab":
         places = places.join(content.select(F.col("first").alias(f"first_{s}"), F.col("words").alias(f"words_{s}")), f"first_{s}")
@@ -102,6 +120,9 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
 
 def left_lines(text: Column, gone: Column) -> Column:
     """A text without the lines of these numbers."""
-    lines = F.split(text, "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return F.transform(F.array(F.split(text, "\n", -1)), rest)[0]
