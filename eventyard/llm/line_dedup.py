@@ -93,13 +93,14 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     sets = stored(sets, f"{root}/sets")
     pairs = similar_lines(sets, percent, root)
 
-    # Compare the words themselves: the lines come from their documents again.
+    # Compare the words themselves: the lines come from their documents again. What the documents are joined
+    # with is written first, so its size is known and a small table spares the texts their shuffle.
     places = pairs
     for s in "ab":
         where = sets.select(F.col("id").alias(s), F.col("first").alias(f"first_{s}"))
         places = places.join(where, s)
     wanted = places.select(F.explode(F.array("first_a", "first_b")).alias("p")).groupBy("p.key", "p.version").agg(F.collect_set("p.line").alias("lines"))
-    parts = texts.join(wanted, ["key", "version"]).select("key", "version", "lines", once(F.split("text", "\n", -1)).alias("parts"))
+    parts = texts.join(stored(wanted, f"{root}/wanted"), ["key", "version"]).select("key", "version", "lines", once(F.split("text", "\n", -1)).alias("parts"))
     content = parts.select("key", "version", F.explode("lines").alias("line"), "parts").select(F.struct(*LINE).alias("first"), word_hashes(F.get("parts", F.col("line"))).alias("words"))
     content = stored(content.dropDuplicates(["first"]), f"{root}/content")
     for s in "ab":
@@ -110,7 +111,7 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
 
     marked = sets.join(later, "id", "left").where("later or copies > 1").select("id", "first", F.coalesce("later", F.lit(False)).alias("later"))
     gone = lines.select("id", *LINE).join(marked, "id").where(F.col("later") | (F.struct(*LINE) != F.col("first")))
-    gone = gone.groupBy("key", "version").agg(F.collect_set("line").alias("gone"))
+    gone = stored(gone.groupBy("key", "version").agg(F.collect_set("line").alias("gone")), f"{root}/gone")
     columns = [c for c in documents.columns if c != "n_removed"]
     on = (F.col(f"d.{key}") == F.col("g.key")) & (F.xxhash64(f"d.{text}") == F.col("g.version"))
     joined = documents.select(*columns).alias("d").join(gone.alias("g"), on, "left")
