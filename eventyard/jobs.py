@@ -254,7 +254,8 @@ def _loaded_copy(spark: SparkSession, root: str, path: str) -> str:
     rows = with_day(_t(spark, root, "events_raw"))
     parts = max(1, math.ceil(rows.count() / 20000))
     cols = [F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLE.fields if f.name in rows.columns or f.name == "day"]
-    rows.select(cols).repartition(parts, "batch_id").write.mode("overwrite").partitionBy("day").parquet(path)
+    batch = F.coalesce(F.col("batch_id"), F.col("id"))  # rows without a batch spread out
+    rows.select(cols).repartition(parts, batch).write.mode("overwrite").partitionBy("day").parquet(path)
     return path
 
 

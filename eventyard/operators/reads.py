@@ -195,18 +195,17 @@ def summary_totals(rollup: DataFrame, start_date=None, end_date=None) -> DataFra
 
 def _ranked_list(totals: DataFrame, key: str, n: int | None) -> DataFrame:
     """One row holding the totals as an array of (key, total), largest first, then by key."""
+    if n is not None:
+        totals = totals.orderBy(F.desc("total"), key).limit(n)
     entries = F.sort_array(F.collect_list(F.struct((-F.col("total")).alias("k"), F.col(key), F.col("total"))))
     listed = F.transform(entries, lambda e: F.struct(e[key].alias(key), e["total"].alias("total")))
-    if n is not None:
-        listed = F.slice(listed, 1, n)
     return totals.agg(listed.alias("items"))
 
 
 def events_summary(rollup: DataFrame, start_date=None, end_date=None, top_n: int = 10) -> DataFrame:
     """One record: totals, distinct counts, the top event types and every source.
 
-    The per-type and per-source lists hold one entry per distinct value (bounded by the
-    vocabulary, not by the events).
+    Only the top types are gathered into their list; the list of sources holds each distinct source.
     """
     _check_range("top_n", top_n, 1, MAX_TOP_N)
     r = rollup_filter(rollup, start_date, end_date)
