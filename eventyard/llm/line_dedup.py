@@ -3,7 +3,7 @@
 A line is its set of words. The words of each line are ordered by rarity, so two similar lines share one
 of their first few; only those prefixes are joined. The lengths of two lines, the places of a common word
 and the parities of their words bound what they can share at most, which drops most pairs before their
-words are compared.
+words are compared. No group of similar lines is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -44,24 +44,19 @@ def _bucket(word: Column) -> Column:
     return F.shiftrightunsigned(word, 48)
 
 
-def similar_lines(lines: DataFrame, percent: int, root: str) -> DataFrame:
-    """Pairs of word sets (id, n, bits, prefix) that may be similar, as (a, b); prefixes start with the rarest word.
+def earlier_matches(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Pairs of word sets that may be similar: the later one's id, and where both stand (later, earlier).
 
-    The longer set (a) offers as many words as it must share one of with any similar set, the shorter one
-    (b) the fewer that suffice against longer sets.
+    Rows of both are a set's words of the prefix, one each: (id, n, bits, first, place, word). Places count
+    from 0, so a word and all after it are what two sets can share at most if they share none before.
     """
-    n = F.col("n")
-    longer = n - F.ceil(n * percent / 100) + 1
-    shorter = n - F.ceil(n * (2 * percent / (100 + percent)) - 1e-9) + 1
-    place = lambda size: F.posexplode(F.slice("prefix", 1, size.cast("int"))).alias("place", "word")
-    a, b = (lines.select(*(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "bits")), place(size)).withColumnRenamed("place", f"place_{s}") for s, size in (("a", longer), ("b", shorter)))
-    fits = (F.col("n_b") <= F.col("n_a")) & (F.col("n_b") * 100 >= F.col("n_a") * percent) & ((F.col("n_b") < F.col("n_a")) | (F.col("id_b") < F.col("id_a")))
-    # Places count from 0: this word and all after it.
-    room = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    needed = (F.col("n_a") + F.col("n_b")) * percent / (100 + percent)
-    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
-    possible = (room >= needed - 1e-9) & (differing <= F.col("n_a") + F.col("n_b") - 2 * needed + 1e-9)
-    return stored(a.join(b, "word").where(fits & possible).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), f"{root}/pairs")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    needed = (x("n") + y("n")) * percent / (100 + percent) - 1e-9
+    room = F.least(x("n") - x("place"), y("n") - y("place"))
+    differing = F.bit_count(x("bits").bitwiseXOR(y("bits")))
+    possible = (room >= needed) & (F.least(x("n"), y("n")) >= needed) & (differing <= x("n") + y("n") - 2 * needed)
+    found = later.alias("x").join(earlier.alias("y"), "word").where((x("first") > y("first")) & possible)
+    return found.select(x("id").alias("id"), x("first").alias("later"), y("first").alias("earlier")).distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 5) -> DataFrame:
@@ -91,23 +86,33 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
 
     sets = lines.groupBy("id").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
     sets = stored(sets, f"{root}/sets")
-    pairs = similar_lines(sets, percent, root)
-
-    # Compare the words themselves: the lines come from their documents again. What the documents are joined
-    # with is written first, so its size is known and a small table spares the texts their shuffle.
-    places = pairs
-    for s in "ab":
-        where = sets.select(F.col("id").alias(s), F.col("first").alias(f"first_{s}"))
-        places = places.join(where, s)
-    wanted = places.select(F.explode(F.array("first_a", "first_b")).alias("p")).groupBy("p.key", "p.version").agg(F.collect_set("p.line").alias("lines"))
-    parts = texts.join(stored(wanted, f"{root}/wanted"), ["key", "version"]).select("key", "version", "lines", once(F.split("text", "\n", -1)).alias("parts"))
-    content = parts.select("key", "version", F.explode("lines").alias("line"), "parts").select(F.struct(*LINE).alias("first"), word_hashes(F.get("parts", F.col("line"))).alias("words"))
-    content = stored(content.dropDuplicates(["first"]), f"{root}/content")
-    for s in "ab":
-        places = places.join(content.select(F.col("first").alias(f"first_{s}"), F.col("words").alias(f"words_{s}")), f"first_{s}")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    alike = places.where(shared * 100 >= (F.size("words_a") + F.size("words_b") - shared) * percent)
-    later = alike.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct().withColumn("later", F.lit(True))
+    offers = sets.select("id", "n", "bits", "first", "copies", F.posexplode("prefix").alias("place", "word"))
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        """Ids of the later sets whose words are similar; the lines come from their documents again.
+
+        What the documents are joined with is written first, so its size is known and a small table spares
+        the texts their shuffle.
+        """
+        pairs = stored(pairs, f"{root}/{name}-pairs")
+        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("p")).groupBy("p.key", "p.version").agg(F.collect_set("p.line").alias("lines"))
+        parts = texts.join(stored(wanted, f"{root}/{name}-wanted"), ["key", "version"]).select("key", "version", "lines", once(F.split("text", "\n", -1)).alias("parts"))
+        content = parts.select("key", "version", F.explode("lines").alias("line"), "parts").select(F.struct(*LINE).alias("first"), word_hashes(F.get("parts", F.col("line"))).alias("words"))
+        content = stored(content.dropDuplicates(["first"]), f"{root}/{name}-content")
+        for s in ("later", "earlier"):
+            pairs = pairs.join(content.select(F.col("first").alias(s), F.col("words").alias(f"{s}_words")), s)
+        shared = F.size(F.array_intersect("later_words", "earlier_words"))
+        alike = pairs.where(shared * 100 >= (F.size("later_words") + F.size("earlier_words") - shared) * percent)
+        return stored(alike.select("id").distinct(), f"{root}/{name}")
+
+    # One earlier match is enough to remove a line. Most lines of a large group are like its earliest or its
+    # most copied one, so each word's sets meet these two first; only what is left meets all of the others.
+    one = F.struct("id", "n", "bits", "first", "place")
+    leaders = offers.groupBy("word").agg(F.count("*").alias("members"), F.min_by(one, "first").alias("x1"), F.max_by(one, F.struct("copies", "id")).alias("x2"))
+    leaders = leaders.where("members > 1").select("word", F.explode(F.array_distinct(F.array("x1", "x2"))).alias("x")).select("word", "x.*")
+    led = confirmed(earlier_matches(offers, leaders, percent), "led")
+    others = confirmed(earlier_matches(offers.join(led, "id", "left_anti"), offers, percent), "others")
+    later = led.unionByName(others).withColumn("later", F.lit(True))
 
     marked = sets.join(later, "id", "left").where("later or copies > 1").select("id", "first", F.coalesce("later", F.lit(False)).alias("later"))
     gone = lines.select("id", *LINE).join(marked, "id").where(F.col("later") | (F.struct(*LINE) != F.col("first")))
