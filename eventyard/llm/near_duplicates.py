@@ -2,7 +2,8 @@
 
 MinHash samples put similar documents into common buckets. The same samples, folded into a bitmap of
 parities, make an odd sketch: the bits in which two sketches differ tell how similar the sets are.
-Pairs that pass it are compared on their full sets.
+A second bitmap folds the whole set; two sets differ in at least as many shingles as these differ in bits.
+Pairs that pass both are compared on their full sets.
 
 No group of copies is expanded into all its pairs. Documents with equal sets are one node. A bucket's
 members are first compared with two leaders only; what that leaves in other components is then compared
@@ -51,11 +52,15 @@ def minhashes(hashes: np.ndarray) -> np.ndarray:
     return np.minimum.reduce(parts)
 
 
+def parities(bits: np.ndarray) -> np.ndarray:
+    """Four 64-bit words; each number below 256 flips its bit."""
+    return np.packbits((np.bincount(bits, minlength=SKETCH) & 1).astype("uint8")).view("<i8")
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Four 64-bit words; each sample flips the bit that its number and value pick."""
+    """Parities of samples; each flips the bit that its number and value pick."""
     picked = (samples.astype("uint64") + (np.arange(len(samples), dtype="uint64") << np.uint64(32))) * _MIX[8]
-    parity = np.bincount((picked >> np.uint64(56)).astype("int64"), minlength=SKETCH) & 1
-    return np.packbits(parity.astype("uint8")).view("<i8")
+    return parities((picked >> np.uint64(56)).astype("int64"))
 
 
 def most_differing_bits(similarity: float) -> int:
@@ -66,28 +71,29 @@ def most_differing_bits(similarity: float) -> int:
     return int(SKETCH / 2 * (1 - (1 - 2 / SKETCH) ** flips)) + 1
 
 
-SIGNATURE = "struct<size:long,high:long,low:long,buckets:array<long>,s0:long,s1:long,s2:long,s3:long>"
+SKETCHES = ["s0", "s1", "s2", "s3"], ["p0", "p1", "p2", "p3"]  # of the samples, and of the whole set
+SIGNATURE = f"struct<size:long,high:long,low:long,buckets:array<long>,{','.join(f'{c}:long' for s in SKETCHES for c in s)}>"
 
 
 def signature(text: Column, words: int = 5) -> Column:
-    """Set size, 128-bit digest of the set, bucket keys and odd sketch of a text; size 0 has no buckets."""
+    """Set size, 128-bit digest of the set, bucket keys and sketches of a text; size 0 has no buckets."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            out, counts, keys = np.zeros((len(texts), 7), "int64"), [0], []
+            out, counts, keys = np.zeros((len(texts), 11), "int64"), [0], []
             for row, text in zip(out, texts):
                 found = shingles(text.as_py(), words)
                 row[0] = len(found)
                 row[1:3] = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), "<i8")
                 if len(found):
                     samples = minhashes(found)
-                    row[3:] = odd_sketch(samples)
+                    row[3:7], row[7:] = odd_sketch(samples), parities((found >> np.uint64(56)).astype("int64"))
                     bands = samples.reshape(BANDS, ROWS)
                     keys += [xxhash.xxh3_64_digest(band.tobytes(), seed=n) for n, band in enumerate(bands)]
                 counts.append(len(keys))
             buckets = pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(np.frombuffer(b"".join(keys), "<i8")))
-            columns = [pa.array(np.ascontiguousarray(out[:, k])) for k in range(7)]
-            yield pa.StructArray.from_arrays([*columns[:3], buckets, *columns[3:]], ["size", "high", "low", "buckets", "s0", "s1", "s2", "s3"])
+            columns = [pa.array(np.ascontiguousarray(out[:, k])) for k in range(11)]
+            yield pa.StructArray.from_arrays([*columns[:3], buckets, *columns[3:]], ["size", "high", "low", "buckets", *SKETCHES[0], *SKETCHES[1]])
 
     return F.arrow_udf(run, SIGNATURE)(text)
 
@@ -124,7 +130,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     root = run_dir(documents.sparkSession, "near-duplicates")
     documents = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(documents.select("id", signature(F.col("text"), words).alias("s")).select("id", "s.*"), f"{root}/signed")
-    sketch = ["s0", "s1", "s2", "s3"]
+    sketch = ["size", *SKETCHES[0], *SKETCHES[1]]
 
     # One node for each set; the others of its group hang on it.
     digest = ["size", "high", "low"]
@@ -144,8 +150,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     texts = documents.join(company.select("id"), "id", "left_semi")
     sets = stored(texts.select("id", shingle_set(F.col("text"), words).alias("hashes")), f"{root}/sets")
-    differing = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in sketch), F.lit(0))
-    alike = differing <= most_differing_bits(percent / 100)
+    samples_differ, sets_differ = (sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in s), F.lit(0)) for s in SKETCHES)
+    most = (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    alike = (samples_differ <= most_differing_bits(percent / 100)) & (sets_differ * (100 + percent) <= most)
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that are links by their full sets."""
@@ -157,10 +164,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         return stored(compared.where(F.expr(f"100 * common >= {percent} * (sizes - common)")).select("a", "b"), f"{root}/{name}")
 
     # A leader with much company is near the middle of its group; one picked by chance reaches the rim.
-    leaders = placed.groupBy("bucket").agg(F.max(F.struct("company", "id", *sketch)).alias("x1"), F.max(F.struct(F.xxhash64("id", "bucket"), "id", *sketch)).alias("x2"))
-    leaders = leaders.select("bucket", F.explode(F.array(*(F.struct(*(F.col(f"{x}.{c}").alias(c) for c in ["id", *sketch])) for x in ("x1", "x2")))).alias("x"))
+    leaders = placed.groupBy("bucket").agg(F.max(F.struct("company", "id", *sketch)).alias("x1"), F.max(F.struct(F.xxhash64("id", "bucket"), "company", "id", *sketch)).alias("x2"))
+    leaders = leaders.select("bucket", F.explode(F.array(*(F.struct(*(F.col(f"{x}.{c}").alias(c) for c in ["company", "id", *sketch])) for x in ("x1", "x2")))).alias("x"))
     near = leaders.join(placed.alias("y"), "bucket").where((F.col("x.id") != F.col("y.id")) & alike)
-    links = confirmed(near.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), "led")
+    near = near.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.max("x.company").alias("company"))
+    near = stored(near, f"{root}/near")
+    # One link joins a document to its group: each tries the leader with the most company, then those of other groups.
+    links = confirmed(near.groupBy("b").agg(F.max(F.struct("company", "a")).alias("x")).select("x.a", "b"), "first")
+    groups = components(links, f"{root}/first-groups")
+    for end in "ab":
+        near = near.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    between = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    links = links.unionByName(confirmed(near.where(between).select("a", "b"), "led"))
 
     # In buckets that hold several components, compare all but the largest one's members with every other.
     groups = components(links, f"{root}/groups")
