@@ -46,7 +46,11 @@ class Pieces:
         weights = np.append(1 / (order - order.min() + 10), [1e-3, 2.0])
         self.first_weights = np.log(weights / weights.sum())
         # Pieces are found by their hash: in one table, or in another for those whose place is taken.
-        self.hashes = np.array([_hashes(np.frombuffer(p.encode("utf-32-le"), "<u4")[:, None])[-1][0] for p in self.numbers], "uint64")
+        prefixes = [_prefix_hashes(p) for p in self.numbers]
+        self.hashes = np.array([p[-1] for p in prefixes], "uint64")
+        # Whether a longer piece may start with letters of this hash; wrong now and then, but never for a real start.
+        self.goes_on = np.zeros(1 << 22, bool)
+        self.goes_on[np.array([h for p in prefixes for h in p[:-1]], "uint64") >> np.uint64(42)] = True
         self.first, self.second = np.zeros(1 << 20, "int32"), np.zeros(1 << 20, "int32")
         self.first[self.hashes >> np.uint64(44)] = np.arange(len(self.hashes))
         moved = np.flatnonzero(self.first[self.hashes >> np.uint64(44)] != np.arange(len(self.hashes)))
@@ -60,13 +64,18 @@ class Pieces:
         return np.where(self.hashes[one] == hashes, one, np.where(self.hashes[other] == hashes, other, -1))
 
 
-def _hashes(letters: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the first 1, 2, ... letters of many strings; one row for each place."""
-    found, now = [], np.zeros(letters.shape[1], "uint64")
-    for row in letters:
-        now = (now ^ row) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
-        now ^= now >> np.uint64(32)
-        found.append(now)
+def _append(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Hashes of strings with one more letter each; an empty string's is 0."""
+    found = (hashes ^ letters) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
+    return found ^ found >> np.uint64(32)
+
+
+def _prefix_hashes(text: str) -> list[np.uint64]:
+    """Hashes of a string's first 1, 2, ... letters."""
+    found, now = [], np.zeros(1, "uint64")
+    for letter in text:
+        now = _append(now, np.array([ord(letter)], "uint64"))
+        found.append(now[0])
     return found
 
 
@@ -85,20 +94,24 @@ def lattice(pieces: Pieces, weights: np.ndarray, words: list[str], counts: np.nd
     forward = np.full((size + 1, len(words)), -np.inf)
     forward[0] = 0
     for start in range(size):
-        for end, hashes in enumerate(_hashes(letters[start : start + pieces.longest]), start + 1):
+        alive, hashes = np.arange(len(words)), np.zeros(len(words), "uint64")  # words where a piece may go on
+        for end in range(start + 1, min(size, start + pieces.longest) + 1):
+            hashes = _append(hashes, letters[end - 1, alive])
             found = pieces.find(hashes)
             if end == start + 1:
                 logs = np.where(found >= 0, weights[found], weights[pieces.other] - np.log(LETTERS))
                 rows, found = slice(None), np.where(found >= 0, found, pieces.other)
             else:
-                rows = np.flatnonzero(found >= 0)
-                if not len(rows):
-                    continue
-                found = found[rows]
+                known = found >= 0
+                rows, found = alive[known], found[known]
                 logs = weights[found]
             forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + logs)
             if counts is not None:
                 arcs.append((start, end, rows, found, logs))
+            more = pieces.goes_on[hashes >> np.uint64(42)]
+            alive, hashes = alive[more], hashes[more]
+            if not len(alive):
+                break
     if counts is not None:
         backward = np.full((size + 1, len(words)), -np.inf)
         backward[size] = -forward[size]
@@ -122,6 +135,18 @@ def _by_length(words: list[bytes], most: int = 400_000) -> Iterator[tuple[list[i
             yield members[at : at + step], [texts[i] for i in members[at : at + step]]
 
 
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 100_000, size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Larger batches, so that words of one length come together; each closes at these rows or bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows or sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def count_words(documents: DataFrame, trains: Column, text: str = "text", most: int = 400_000) -> DataFrame:
     """Every word of all texts, with its count in those where ``trains`` holds.
 
@@ -159,7 +184,7 @@ def fit_weights(words: DataFrame, pieces_path: str, rounds: int = 2) -> np.ndarr
 
         def run(batches: Iterator[pa.RecordBatch], now: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             pieces, counts = load_pieces(pieces_path), np.zeros(len(now))
-            for batch in batches:
+            for batch in _joined(batches):
                 for _, texts in _by_length(batch.column(0).to_pylist()):
                     lattice(pieces, now, texts, counts)
             used = np.flatnonzero(counts)
@@ -192,7 +217,7 @@ def score_texts(
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(pieces_path)
-        for batch in batches:
+        for batch in _joined(batches):
             found, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
             new = np.zeros(len(found))
             for at, texts in _by_length(found):
