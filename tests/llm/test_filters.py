@@ -88,6 +88,43 @@ def test_repeated_lines_go_after_the_first(spark):
     assert line_dedup.remove_repeated_lines(rows.limit(0)).count() == 0
 
 
+def variants(words, changes, seed):
+    """Copies of a text with a few words replaced, made up for the test."""
+    rng, out = random.Random(seed), []
+    for n, count in enumerate(changes):
+        copy = list(words)
+        for at in rng.sample(range(len(copy)), count):
+            copy[at] = f"new{n}x{at}"
+        out.append(" ".join(copy))
+    return out
+
+
+def share(a, b):
+    return len(a & b) / len(a | b)
+
+
+def test_lines_of_a_large_group_equal_brute_force(spark):
+    lines = variants([f"w{i}" for i in range(20)], [1 + i % 4 for i in range(120)], 3)
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    sets = [set(line.split()) for line in lines]
+    expected = {i for i in range(len(sets)) if any(share(sets[i], sets[j]) >= 0.8 for j in range(i))}
+    assert 0 < len(expected) < len(lines) - 1
+    assert {r["doc_id"] for r in found.where("n_removed > 0").collect()} == expected
+
+
+def test_documents_of_a_large_group_equal_brute_force(spark):
+    texts = variants([f"w{i}" for i in range(150)], [i % 4 for i in range(100)], 4)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent=85)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if share(sets[i], sets[j]) >= 0.85 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
 def test_secrets_of_both_kinds(spark):
     rng = random.Random(1)
     # Random strings made up for this test; none is a real credential.
