@@ -1,7 +1,7 @@
 """Finding secrets in texts with column expressions alone.
 
 Patterns find secrets that have a known form. Two Markov models of characters find the others: one
-learned from random strings, one from ordinary identifiers. A long run of key characters is a secret if
+learned from random strings, one from ordinary words and identifiers. A long run of key characters is a secret if
 the first explains it better, by the logarithm of the likelihood ratio.
 """
 
@@ -17,6 +17,7 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ACCESS = r"(AKIA[A-Z0-9]{16,})"
 HEX = r"([0-9a-f]{24,})"
 RUN = r"([A-Za-z0-9+/_=-]{20,})"
+PLAIN = "^(?:[A-Z]?[a-z]{0,18}|[A-Z]{1,18}|[0-9]{1,8})$"  # a word or a number
 BASE = [("assign", ASSIGN, 6), ("access", ACCESS, 20), ("hex", HEX, 24)]
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -91,12 +92,19 @@ def log_ratio(value: Column, model: list[float]) -> Column:
 
 
 def labelled_strings(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Training samples from the texts themselves: secrets of a known form are random strings, the other
-    long runs of key characters ordinary ones."""
-    found = documents.select(F.col(text).alias("text")).select("text", base_spans(F.col("text")).alias("spans"))
-    known = F.transform("spans", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("random")))
-    others = F.transform(other_runs(F.col("text"), F.col("spans")), lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("random")))
-    return found.select(F.explode(F.concat(known, others)).alias("s")).select("s.*")
+    """Training samples: each pair of key characters once as a random string, for there all are equally
+    likely, and the distinct words and identifiers of the texts as ordinary ones.
+
+    Secrets of a known form are left out. So are long runs of key characters, which may be the keys to
+    find, unless their signs cut them into plain words and numbers.
+    """
+    size, place = len(ALPHABET), F.col("id").cast("int")
+    letter = lambda at: F.substr(F.lit(ALPHABET), at.cast("int") + 1, F.lit(1))
+    pairs = documents.sparkSession.range(size**2).select(F.concat(letter(place / size), letter(place % size)).alias("value"), F.lit(True).alias("random"))
+    rest = redact(F.col(text), base_spans(F.col(text)), mark=" ")
+    words = documents.select(F.explode(F.array_distinct(F.split(rest, "[^A-Za-z0-9+/_=-]+"))).alias("value")).distinct()
+    plain = F.forall(F.split("value", "[+/_=-]+"), lambda part: part.rlike(PLAIN))
+    return pairs.unionByName(words.where((F.length("value") < 20) | plain).withColumn("random", F.lit(False)))
 
 
 def find_secrets(documents: DataFrame, model: list[float], text: str = "text", spans: str = "spans", least: float = 10.0) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventyard.llm import language_model, line_dedup, near_duplicates, secret_scan, toxicity
+from eventyard.llm import jobs, language_model, line_dedup, near_duplicates, secret_scan, toxicity
 
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -140,3 +140,18 @@ def test_secrets_of_both_kinds(spark):
     assert spans[2] == spans[3] == spans[4] == ""
     clean = {r[0]: r[1] for r in found.select("doc_id", secret_scan.redact(F.col("text"), F.col("spans"))).collect()}
     assert clean[0] == "é use [secret] here" and clean[2] == texts[2] and clean[4] is None
+
+
+def test_keys_are_found_by_what_their_own_texts_teach(spark, tmp_path):
+    rng = random.Random(2)
+    # Words and keys made up for this test; none is a real credential.
+    word = lambda: "".join(rng.choice("bdfklmnprst") + rng.choice("aeiou") for _ in range(rng.randint(1, 4)))
+    texts = [" ".join(word() for _ in range(40)) for _ in range(100)]
+    keys = ["".join(rng.choices(secret_scan.ALPHABET[:62], k=n)) for n in (24, 32, 40, 64)]
+    plain = ["-" * 60, "_".join(word() for _ in range(9)), "/".join(word() for _ in range(9))]
+    known = "".join(rng.choices("0123456789abcdef", k=40))
+    texts += [f"use {k} here" for k in keys for _ in range(5)] + [f"see {p} here" for p in plain] + [f"{known} {i}" for i in range(20)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["spans"] for r in jobs.scan_secrets(spark, str(tmp_path)).collect()}
+    expected = [""] * 100 + [f"random:4:{4 + len(k)}" for k in keys for _ in range(5)] + [""] * 3 + ["hex:0:40"] * 20
+    assert [found[i] for i in range(len(texts))] == expected
