@@ -59,12 +59,12 @@ def earlier_matches(later: DataFrame, earlier: DataFrame, percent: int) -> DataF
     return found.select(x("id").alias("id"), x("first").alias("later"), y("first").alias("earlier")).distinct()
 
 
-def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, least: int = 5) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of ``percent`` or more with an earlier line.
 
     Earlier means in a document with a smaller key, or further up in the same one. Returns ``documents``
-    with the other lines in ``text``, and n_removed. Lines of fewer than ``least`` distinct words stay, as
-    do null and empty texts and rows without a key. Rows of equal key and text count as one document.
+    with the other lines in ``text``, and n_removed. Lines without words stay, as do null and empty texts
+    and rows without a key. Rows of equal key and text count as one document.
     """
     root = run_dir(documents.sparkSession, "line-dedup")
     texts = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
@@ -79,14 +79,17 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     table = F.from_json(F.lit(json.dumps(common)), "array<int>")
     # One number for each word: its frequency above the lower half of its hash. Numbers sort by rarity.
     ranked = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(table, _bucket(w).cast("int")).cast("long"), 32).bitwiseOR(w.bitwiseAND(0xFFFFFFFF))))
-    hashed = split.select(*LINE, once(word_hashes(F.col("content"))).alias("words")).where(F.size("words") >= least)
-    lines = hashed.select(*LINE, F.size("words").alias("n"), once(ranked).alias("words"))
-    lines = lines.select(*LINE, "n", F.xxhash64("words").alias("id"), parities(F.col("words")).alias("bits"), F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")).alias("prefix"))
+    hashed = split.select(*LINE, once(word_hashes(F.col("content"))).alias("words")).where(F.size("words") > 0)
+    lines = hashed.select(*LINE, F.size("words").alias("n"), F.get("words", F.lit(0)).alias("one"), once(ranked).alias("words"))
+    # A number keeps half of its word's hash, too little to tell lines of a single word apart.
+    same = F.when(F.col("n") == 1, F.col("one")).otherwise(F.xxhash64("words"))
+    lines = lines.select(*LINE, "n", same.alias("id"), parities(F.col("words")).alias("bits"), F.slice("words", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")).alias("prefix"))
     lines = stored(lines, f"{root}/lines")
 
     sets = lines.groupBy("id").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
     sets = stored(sets, f"{root}/sets")
-    offers = sets.select("id", "n", "bits", "first", "copies", F.posexplode("prefix").alias("place", "word"))
+    # A set of few words is only like its equals, which share its id; the others meet in the joins.
+    offers = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select("id", "n", "bits", "first", "copies", F.posexplode("prefix").alias("place", "word"))
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Ids of the later sets whose words are similar; the lines come from their documents again.

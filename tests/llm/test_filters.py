@@ -84,7 +84,7 @@ def test_repeated_lines_go_after_the_first(spark):
     rows = [(1, f"start\n{line}"), (2, f"{near}\nstart"), (3, f"{line}\n{' '.join(some_words(12, 2))}"), (4, None), (5, ""), (None, line)]
     rows = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit(1)).withColumn("line", F.lit(2))
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeated_lines(rows).collect()}
-    assert found == {1: (f"start\n{line}", 0), 2: ("start", 1), 3: (" ".join(some_words(12, 2)), 1), 4: (None, 0), 5: ("", 0), None: (line, 0)}
+    assert found == {1: (f"start\n{line}", 0), 2: ("", 2), 3: (" ".join(some_words(12, 2)), 1), 4: (None, 0), 5: ("", 0), None: (line, 0)}
     assert line_dedup.remove_repeated_lines(rows.limit(0)).count() == 0
 
 
@@ -155,3 +155,13 @@ def test_keys_are_found_by_what_their_own_texts_teach(spark, tmp_path):
     found = {r["doc_id"]: r["spans"] for r in jobs.scan_secrets(spark, str(tmp_path)).collect()}
     expected = [""] * 100 + [f"random:4:{4 + len(k)}" for k in keys for _ in range(5)] + [""] * 3 + ["hex:0:40"] * 20
     assert [found[i] for i in range(len(texts))] == expected
+
+
+def test_short_lines_equal_brute_force(spark):
+    rng = random.Random(7)
+    lines = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(150)] + ["", " ", "一行没有空格的文字", "一行没有空格的文字"]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    sets = [set(line.split()) for line in lines]
+    expected = {i for i in range(len(sets)) if sets[i] and any(share(sets[i], sets[j]) >= 0.8 for j in range(i) if sets[j])}
+    assert any(len(sets[i]) < 5 for i in expected)
+    assert {r["doc_id"] for r in found.where("n_removed > 0").collect()} == expected
