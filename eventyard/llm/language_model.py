@@ -221,10 +221,12 @@ def score_texts(
             found, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
             new = np.zeros(len(found))
             for at, texts in _by_length(found):
-                new[at] = np.exp(lattice(pieces, weights, texts))
-            p = np.maximum(counts - DISCOUNT, 0) / max(total, 1) + free * new
+                new[at] = lattice(pieces, weights, texts)
+            with np.errstate(divide="ignore"):  # a word without a count has the lattice alone
+                seen = np.log(np.maximum(counts - DISCOUNT, 0) / max(total, 1))
+            score = np.logaddexp(seen, np.log(free) + new) / np.log(10)  # long words have less than a float can hold
             base = np.log10((counts + add) / (total + add * (distinct + 1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(np.log10(np.maximum(p, 1e-300)))], ["word", "count", "base", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(score)], ["word", "count", "base", "score"])
 
     rated = stored(words.mapInArrow(rate, "word binary, count long, base double, score double"), f"{root}/rated")
     top = rated.orderBy(F.desc("count"), "word").limit(frequent).toPandas()

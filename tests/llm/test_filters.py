@@ -56,6 +56,13 @@ def test_language_model_counts_known_and_rare_words(spark):
         assert found[1]["train_tokens"] == 6 and found[3]["score"] < found[1]["score"] < 0
 
 
+def test_long_new_words_cost_by_their_length(spark):
+    rows = spark.createDataFrame([(1, "the cat"), (2, "qz7" * 400), (3, "qz7" * 800)], "doc_id long, text string")
+    for frequent in (1, 100):
+        found = {r["doc_id"]: r["score"] for r in language_model.score_texts(rows, F.col("doc_id") == 1, PIECES, frequent=frequent).collect()}
+        assert found[2] < -1000 and found[3] == pytest.approx(2 * found[2], rel=0.01)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for group in range(6):
