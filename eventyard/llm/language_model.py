@@ -233,22 +233,26 @@ def score_texts(
     shared = documents.sparkSession.sparkContext.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, top[["count", "base", "score"]].to_numpy()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and a row for each of its words that is not in the table."""
+        """A row of sums and the key for each text, and a row for each of its words that is not in the table."""
         numbers, table = shared.value
         for batch in batches:
-            out = []
-            for row, t in zip(batch.column(0).to_pylist(), batch.column(1)):
+            out, places = [], []
+            for place, (row, t) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
                 words = [*plain_words(t.as_py()), END]
                 at = np.array([numbers.get(w, -1) for w in words])
                 found = table[at[at >= 0]]
                 out.append((row, None, len(words), int((found[:, 0] > 0).sum()), *found[:, 1:].sum(axis=0).tolist()))
                 out += [(row, w, n, 0, 0.0, 0.0) for w, n in Counter(words[i] for i in np.flatnonzero(at < 0)).items()]
+                places += [place] + [None] * (len(out) - len(places) - 1)
             kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
             names = ["row", "word", "tokens", "known", "base_sum", "score_sum"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], names)
+            columns = [pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(2).take(pa.array(places, pa.int64()))], [*names, "key"])
 
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(key), F.col(text).alias("text"))
-    parts = numbered.select("row", "text").mapInArrow(look_up, "row long, word binary, tokens long, known long, base_sum double, score_sum double")
+    # Another read of the documents may number its rows differently, so the keys are written with the numbers.
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.col(key).alias("key"))
+    kinds = "row long, word binary, tokens long, known long, base_sum double, score_sum double"
+    parts = numbered.mapInArrow(look_up, f"{kinds}, key {numbered.schema['key'].dataType.simpleString()}")
     parts = stored(parts, f"{root}/parts")
     rare = parts.where("word is not null").join(rated, "word").select(
         "row",
@@ -256,10 +260,12 @@ def score_texts(
         F.when(F.col("count") > 0, F.col("tokens")).otherwise(0).alias("known"),
         (F.col("base") * F.col("tokens")).alias("base_sum"),
         (F.col("score") * F.col("tokens")).alias("score_sum"),
+        "key",
     )
-    sums = parts.where("word is null").drop("word").unionByName(rare).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "base_sum", "score_sum")))
-    return numbered.select("row", key).join(sums, "row").select(
-        key,
+    sums = parts.where("word is null").drop("word").unionByName(rare).groupBy("row")
+    sums = sums.agg(F.first("key", ignorenulls=True).alias("key"), *(F.sum(c).alias(c) for c in ("tokens", "known", "base_sum", "score_sum")))
+    return sums.select(
+        F.col("key").alias(key),
         F.col("tokens").alias("n_tokens"),
         F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

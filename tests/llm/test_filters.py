@@ -63,6 +63,19 @@ def test_long_new_words_cost_by_their_length(spark):
         assert found[2] < -1000 and found[3] == pytest.approx(2 * found[2], rel=0.01)
 
 
+def test_scores_stay_with_their_texts_when_files_are_split_anew(spark, tmp_path):
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', int(id))").alias("text"))
+    rows.repartition(12).write.parquet(f"{tmp_path}/texts")
+    scored = language_model.score_texts(spark.read.parquet(f"{tmp_path}/texts"), F.lit(True), PIECES)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = {r["doc_id"]: r["n_tokens"] for r in scored.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {i: i + 1 for i in range(60)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(3), []
     for group in range(6):
