@@ -173,7 +173,8 @@ def pack(
         groups, before, count = sequences(open_rows)
         if groups < 2:
             break
-        again = stored(pack_all(open_rows.select(*keys, "length"), first, math.ceil(count / group_size), salt), f"{root}/{salt}")
+        groups = math.ceil(count / group_size)
+        again = stored(pack_all(open_rows.select(*keys, "length"), first, groups, salt), f"{root}/{salt}")
         first += groups
         if sequences(again)[1] >= before:
             break

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -88,6 +89,16 @@ def test_groups_with_gaps_exchange_items(spark):
     assert len(packed) == 400 and packed.groupby("sequence_id")["length"].sum().max() <= 20
 
 
+def test_groups_larger_than_their_size_share_no_sequence(spark):
+    # Open groups of these lengths hold more than 30 items on average, and some close in each round.
+    lengths = random.Random(4).choices(range(3, 13), k=300)
+    items = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
+    packed = packing.pack(items, ["id"], capacity=20, group_size=30).toPandas()
+    assert sorted(packed["length"]) == sorted(lengths)
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 20
+    assert not packed.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_pieces_of_long_null_and_repeated_documents(spark):
     rows = spark.createDataFrame([(1, None, 0), (2, "a " * 25, 1), (2, "a " * 25, 1)], "doc_id long, text string, piece int")
     packed = packing.pack_texts(rows, WORDS, capacity=10).toPandas()
