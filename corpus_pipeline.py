@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is under 0.7; one label in three is kept back for measuring."""
     labels = configure(spark).read.parquet(f"{sf_dir}/labels.parquet")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    model = toxicity.train(docs.where(fold != 1), labels)
+    model = toxicity.train(docs.where(fold != 1), labels.where(fold != 1))
     return docs.withColumn("_score", toxicity.score(spark, F.col("text"), model)).where("_score < 0.7").select(*docs.columns)
 
 

@@ -50,7 +50,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two folds in three."""
     documents = _table(spark, folder, "documents")
-    model = toxicity.train(documents.where(_fold(3) != 1), _table(spark, folder, "labels"))
+    model = toxicity.train(documents.where(_fold(3) != 1), _table(spark, folder, "labels").where(_fold(3) != 1))
     scored = documents.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ def test_toxicity_without_labels_scores_near_zero(spark):
     assert rows.select(toxicity.score(spark, F.col("text"), model)).first()[0] < 0.1
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    texts = [(i, "You grumblefoot." if i % 3 == 0 else "We walk home.") for i in range(120)]  # an invented insult
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    held_out, found = {i for i in range(120) if zlib.crc32(str(i).encode()) % 3 == 1}, []
+    for turn, flip in enumerate((False, True)):
+        labels = [(i, int((i % 3 == 0) or (flip and i in held_out))) for i in range(120)]
+        (tmp_path / str(turn)).mkdir()
+        (tmp_path / str(turn) / "documents.parquet").symlink_to(tmp_path / "documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{turn}/labels.parquet")
+        found.append({r["doc_id"]: r["score"] for r in jobs.score_toxicity(spark, f"{tmp_path}/{turn}").collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-6)
+
+
 def test_lattice_sums_over_all_ways_to_cut_a_word():
     pieces = language_model.load_pieces(PIECES)
     weights = pieces.first_weights
