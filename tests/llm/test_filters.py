@@ -3,10 +3,12 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventyard.llm import jobs, language_model, line_dedup, near_duplicates, secret_scan, toxicity
 
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -113,6 +115,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found[None]["component_id"] is None and found[None]["kept"]
 
 
+def test_rows_delivered_twice_leave_one(spark):
+    one, two = (" ".join(some_words(30, seed)) for seed in (1, 2))
+    rows = [(1, one), (1, one), (2, two), (3, two), (4, ""), (None, "a"), (None, "a")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, one), (2, two), (4, ""), (None, "a"), (None, "a")])
+
+
 def test_repeated_lines_go_after_the_first(spark):
     line, near = " ".join(some_words(12, 1)), " ".join([*some_words(12, 1)[:11], "else"])
     rows = [(1, f"start\n{line}"), (2, f"{near}\nstart"), (3, f"{line}\n{' '.join(some_words(12, 2))}"), (4, None), (5, ""), (None, line)]
