@@ -20,10 +20,6 @@ MIN_MICROS = -62135596800000000
 
 # An ISO 8601 date, optionally followed by 'T' or a space, hh:mm[:ss][.fraction] and an offset.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
-# A date-time without seconds: the seconds are added as ':00' before the cast.
-NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})\z"
-# The offset of a date-time; a date alone has none.
-OFFSET = r"(?<=:\d\d|\.\d{1,60})(Z|[+-]\d{2}:\d{2})\z"
 DIGITS = r"^[0-9]+\z"
 
 
@@ -40,18 +36,30 @@ def _from_epoch(number: Column) -> Column:
 def parse_time_text(text: Column) -> Column:
     """Parse a time string by the accepted forms above.
 
-    ``text`` should be a plain column (it is referenced several times). After the pattern
-    check, the cast cuts fractions to microseconds and reads the time in the session zone, which
-    ``session.configure`` sets to UTC; the offset, which may be more than a cast allows, is taken off.
+    ``text`` should be a plain column (it is referenced several times). The cast cuts fractions to
+    microseconds and reads times without an offset in the session zone, which ``session.configure``
+    sets to UTC. What it refuses (offsets over 18 hours, times without seconds) and the first and last
+    year, where an offset may lead out of range, are read in parts.
     """
-    offset = F.regexp_extract(text, OFFSET, 1)
-    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
-    signed = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
-    local = F.regexp_replace(F.regexp_replace(text, OFFSET, ""), NO_SECONDS, "$1:00").try_cast("timestamp")
-    instant = F.timestamp_micros(F.unix_micros(local) - F.coalesce(signed, F.lit(0)).cast("long") * 60_000_000)
-    return F.when(text.rlike(DIGITS), _from_epoch(text.try_cast("decimal(38,0)"))).when(
-        text.rlike(ISO_TIME), _in_range(instant)
+    at_the_edge = text.startswith("0000") | text.startswith("0001") | text.startswith("9999")
+    in_parts = _from_parts(text)
+    return F.when(
+        text.rlike(ISO_TIME),
+        F.when(at_the_edge, _in_range(in_parts)).otherwise(F.coalesce(text.try_cast("timestamp"), in_parts)),
+    ).when(text.rlike(DIGITS), _from_epoch(text.try_cast("decimal(38,0)")))
+
+
+def _from_parts(text: Column) -> Column:
+    """The instant of an ISO 8601 text: its local time, then its offset, which stands at the end."""
+    sign = F.when(F.char_length(text) > 16, F.substring(text, -6, 1))
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    signed = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(F.lit(0))
+    local = F.when(sign.isin("+", "-"), F.char_length(text) - 6).otherwise(
+        F.char_length(text) - text.endswith("Z").cast("int")
     )
+    local_text = text.substr(F.lit(1), local)
+    with_seconds = F.when(F.char_length(local_text) == 16, F.concat(local_text, F.lit(":00"))).otherwise(local_text)
+    return F.timestamp_micros(F.unix_micros(with_seconds.try_cast("timestamp")) - signed.cast("long") * 60_000_000)
 
 
 def _in_range(ts: Column) -> Column:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 def parse(text: Column) -> Column:
     """Parse JSON text; NULL when it is not valid JSON. Repeated keys keep the last value.
 
-    The parser stops after the first value, so the text is also read as a member of an object that ends
-    in a key made from the text: what follows the value would hide that key or break the object.
+    The parser stops after the first value, so the text is read as the first of two array elements, the
+    second being a string made from the text: whatever follows the value would change or hide that string.
     """
     end = F.xxhash64(text).cast("string")
-    keys = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"'), end, F.lit('":0}')))
-    return F.when(keys == F.array(F.lit("value"), end), F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    alone = lambda p: (F.try_variant_get(p, "$[1]", "string") == end) & F.try_variant_get(p, "$[2]", "variant").isNull()
+    return let(pair, lambda p: F.when(alone(p), F.try_variant_get(p, "$[0]", "variant")))
 
 
 def kind(v: Column) -> Column:

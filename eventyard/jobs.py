@@ -21,6 +21,7 @@ from eventyard.operators import rollup as R
 from eventyard.plans import ingest, loader, maintenance, rollups
 from eventyard.session import configure, run_dir
 from eventyard.sources.event_log import append_messages
+from eventyard.sources.request_files import write_request_files
 from eventyard.sources.replay import replay_by_arrival, stream_replay
 from eventyard.sources.tables import (
     raw_by_day,
@@ -33,6 +34,7 @@ from eventyard.sources.tables import (
 from eventyard.streaming import dedup as SD
 from eventyard.streaming import loader as SL
 from eventyard.streaming import rollup as SR
+from eventyard.streaming.service import TelemetryService
 from eventyard.streaming.worker import Worker
 
 # Standard parameters: the reporting month and the moments the reports are taken at.
@@ -161,7 +163,7 @@ def log_to_raw_load(spark, root):
     """The whole loader over the log: outcome per message against the exported raw rows."""
     out = run_dir(spark, "log-load")
     return loader.load_log(
-        spark, _t(spark, root, "event_log"), f"{out}/raw", f"{out}/dead", existing=_t(spark, root, "events_raw")
+        spark, _t(spark, root, "event_log"), f"{out}/raw", f"{out}/dead", existing=_raw(spark, root)
     )
 
 
@@ -177,7 +179,7 @@ def dead_letter_replay(spark, root):
     """Replay the latest entry of each dead letter into a new raw table unless already loaded."""
     out = run_dir(spark, "replay")
     return loader.dead_letter_replay(
-        spark, _t(spark, root, "dead_letters"), _t(spark, root, "events_raw"), f"{out}/raw"
+        spark, _t(spark, root, "dead_letters"), _raw(spark, root), f"{out}/raw"
     )
 
 
@@ -483,7 +485,7 @@ def stream_ingest(spark, root):
     """Stream the log into a new raw table and dead-letter sink; returns the loaded rows."""
     out = run_dir(spark, "stream-ingest")
     log_path = _log_folder(spark, root, out)
-    SL.run_loader(spark, log_path, f"{out}/raw", f"{out}/dead", f"{out}/checkpoint", files_per_trigger=64)
+    SL.run_loader(spark, log_path, f"{out}/raw", f"{out}/dead", f"{out}/checkpoint")
     return SL.loaded_rows(spark, f"{out}/raw")
 
 
@@ -515,12 +517,7 @@ def stream_daily_rollup(spark, root):
     rollup_path = stage_rollup(spark, root, f"{out}/rollup")
     source = _raw_stream_source(spark, root, out)
     SR.run_rollup_stream(
-        spark,
-        SR.stream_raw(spark, source, files_per_trigger=64),
-        rollup_path,
-        source,
-        f"{out}/checkpoint",
-        start_watermark=_ts(DELTA_SINCE),
+        spark, SR.stream_raw(spark, source), rollup_path, f"{out}/checkpoint", start_watermark=_ts(DELTA_SINCE)
     )
     final = rollups.recompute_recent(spark, rollup_path, read_raw(spark, source), _ts("2024-04-01 12:00:00"))
     return daily_rollup_columns(final)
@@ -530,7 +527,7 @@ def stream_late_events(spark, root):
     """Stream every raw row into an empty rollup; late rows count under their own day."""
     out = run_dir(spark, "late-events")
     source = _raw_stream_source(spark, root, out)
-    return SR.late_event_rollup(spark, SR.stream_raw(spark, source, files_per_trigger=64), f"{out}/rollup", f"{out}/checkpoint")
+    return SR.late_event_rollup(spark, SR.stream_raw(spark, source), f"{out}/rollup", f"{out}/checkpoint")
 
 
 def stream_dedup_events(spark, root):
@@ -543,6 +540,16 @@ def stream_dedup_events(spark, root):
     )
 
 
+def telemetry_service(spark, root):
+    """Run the whole service over the request lines, read as JSON-lines files: receipts, event log, raw
+    table and rollup, from empty tables; returns the rollup."""
+    out = run_dir(spark, "service")
+    write_request_files(_t(spark, root, "bulk_requests"), f"{out}/requests")
+    service = TelemetryService(spark, f"{out}/requests", f"{out}/tables", files_per_trigger=8)
+    service.run()
+    return service.rollup().select(*schemas.ROLLUP_KEY, "count")
+
+
 def worker_service(spark, root):
     """Run the service once over the exported log, beside the rows already loaded: load the rest, add it
     to the rollup, report coverage."""

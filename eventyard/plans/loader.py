@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventyard import schemas
 from eventyard.functions import times
@@ -40,6 +41,12 @@ LOADS_SCHEMA = "load BIGINT, loaded_at TIMESTAMP, day DATE"
 COMPLETE = dt.date(1, 1, 1)  # the entry that closes a load, next to those of its days
 
 
+def line_of(spark: SparkSession, schema, *values) -> DataFrame:
+    """One row of literals, planned without a Python worker: the records that loaders write often."""
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return spark.range(1, numPartitions=1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, fields)])
+
+
 def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str | None = None) -> int:
     """The next free load number of a raw table.
 
@@ -60,7 +67,7 @@ def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str |
 def reserve_load(spark: SparkSession, raw: DataFrame | None, raw_path: str, loaded_at: dt.datetime) -> int:
     """Take the next load number of a raw table, before anything is written under it."""
     load = next_load_number(spark, raw, raw_path)
-    spark.createDataFrame([(load, loaded_at, None)], LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{raw_path}/{LOADS}")
+    line_of(spark, LOADS_SCHEMA, load, loaded_at, None).write.mode("append").parquet(f"{raw_path}/{LOADS}")
     return load
 
 
@@ -69,13 +76,18 @@ def read_loads(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(LOADS_SCHEMA).parquet(f"{raw_path}/{LOADS}")
 
 
+def event_days(messages: DataFrame) -> DataFrame:
+    """The days that decoded messages belong to."""
+    return messages.select(F.to_date("event_time").alias("day"))
+
+
 def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.datetime, rows: DataFrame) -> None:
-    """Note that a load is complete, and the days its ``rows`` went to.
+    """Note that a load is complete, and the ``day`` of each of its ``rows``.
 
     Every row of a load is stamped ``ingested_at = loaded_at``, so the record tells which days
     hold the rows that arrived in a time window.
     """
-    days = rows.select("day").unionByName(spark.createDataFrame([(COMPLETE,)], "day DATE")).distinct()
+    days = rows.select("day").unionByName(line_of(spark, "day DATE", str(COMPLETE))).distinct()
     entry = days.select(F.lit(load).cast("long").alias("load"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"), "day")
     entry.coalesce(1).write.mode("append").parquet(f"{raw_path}/{LOADS}")
 
@@ -91,7 +103,7 @@ def arrival_days(spark: SparkSession, raw_path: str, since, until) -> DataFrame
     loads = read_loads(spark, raw_path).where((F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi))
     if not loads.groupBy("load").agg(F.max("day").alias("day")).where("day is null").isEmpty():
         return None
-    return loads.where(F.col("day") > F.lit(COMPLETE)).select("day").distinct()
+    return loads.where(F.col("day") > F.lit(str(COMPLETE)).cast("date")).select("day").distinct()
 
 
 def dense_index(df: DataFrame, order: list[str], out: str = "_index") -> DataFrame:
@@ -147,6 +159,15 @@ def dead_rows(
     )
 
 
+def record_flush(spark: SparkSession, path: str, batch_id: int, worker: str, mode: str, started_at, rows: int) -> None:
+    """Append the record of a flush that is now complete: who wrote how many raw rows, how and when."""
+    line_of(spark, schemas.FLUSH_RECORDS, batch_id, worker, mode, started_at, now_utc(), rows).write.mode("append").parquet(path)
+
+
+def read_flushes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.FLUSH_RECORDS).parquet(path)
+
+
 def raw_rows(decoded: DataFrame, load_number: int, batch_id, ingested_at: dt.datetime) -> DataFrame:
     """Raw table rows for decoded, loadable messages."""
     base = decoded.withColumn("_ms", times.ms_of_id(F.col("message_id"))).withColumn(
@@ -166,11 +187,22 @@ def raw_rows(decoded: DataFrame, load_number: int, batch_id, ingested_at: dt.dat
     )
 
 
-def known_ids(spark: SparkSession, existing: DataFrame | None, raw_path: str) -> DataFrame:
-    """Message ids already in the raw table (and in ``existing``, rows loaded elsewhere)."""
-    parts = [] if existing is None else [existing.select("message_id")]
+def on_days(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The raw rows of some days; a table partitioned by day reads only their partitions."""
+    return raw.where((F.col("day") if "day" in raw.columns else F.to_date("timestamp")).isin(days))
+
+
+def stored_ids(spark: SparkSession, log: DataFrame, existing: DataFrame | None, raw_path: str) -> DataFrame:
+    """Message ids in the raw table (and in ``existing``, rows loaded elsewhere) on the days of ``log``.
+
+    A message is stored on the day of its own time, so no other day can hold it, and one without a valid
+    time is not stored at all. Only the list of days (bounded by the calendar) reaches the driver.
+    """
+    day = F.to_date(times.parse_time_text(F.col("timestamp")))
+    days = [r[0] for r in log.select(day).distinct().collect() if r[0] is not None]
+    parts = [] if existing is None else [on_days(existing, days).select("message_id")]
     if exists(spark, raw_path):
-        parts.append(read_raw(spark, raw_path, all_days=True).select("message_id"))
+        parts.append(on_days(read_raw(spark, raw_path, all_days=True), days).select("message_id"))
     out = spark.createDataFrame([], "message_id STRING")
     for p in parts:
         out = out.unionByName(p)
@@ -198,7 +230,7 @@ def load_log(
     dead-letters nothing more.
     """
     run_time = run_time or now_utc()
-    loaded = known_ids(spark, existing, raw_path).withColumn("_loaded", F.lit(True))
+    loaded = stored_ids(spark, log, existing, raw_path).withColumn("_loaded", F.lit(True))
     dead_before = known_dead(spark, dead_path).withColumn("_dead_before", F.lit(True))
     d = decode(log).join(loaded, "message_id", "left").join(dead_before, "message_id", "left")
     outcome = (
@@ -208,9 +240,9 @@ def load_log(
     )
     decided = d.withColumn("outcome", outcome).checkpoint()
     load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing, raw_path, run_time)
-    loaded = raw_rows(decided.where(F.col("outcome") == "loaded"), load_number, load_number, run_time)
-    write_raw(loaded, raw_path)
-    record_load(spark, raw_path, load_number, run_time, loaded)
+    new = decided.where(F.col("outcome") == "loaded")
+    write_raw(raw_rows(new, load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time, event_days(new))
     fresh_dead = decided.where((F.col("outcome") == "dead_letter") & F.col("_dead_before").isNull())
     write_dead(dead_rows(fresh_dead, run_time), dead_path)
     return decided.select(
@@ -233,7 +265,7 @@ def raw_append(
     Returns the rows appended by this run, read back (none on a rerun).
     """
     run_time = run_time or now_utc()
-    loaded = known_ids(spark, existing, raw_path)
+    loaded = stored_ids(spark, log, existing, raw_path)
     d = decode(log).where("ok").join(loaded, "message_id", "left_anti")
     load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing, raw_path, run_time)
     rows = raw_rows(d, load_number, load_number, run_time).checkpoint()
@@ -270,12 +302,12 @@ def dead_letter_route(
     Messages that are already loaded or set aside are left alone. Returns the table's dead letters: _original_id, _reason and the five strings as logged.
     """
     run_time = run_time or now_utc()
-    handled = known_ids(spark, None, raw_path).unionByName(known_dead(spark, dead_path))
+    handled = stored_ids(spark, log, None, raw_path).unionByName(known_dead(spark, dead_path))
     decided = route(decode(log), deliveries(pending)).join(handled, "message_id", "left_anti").checkpoint()
     load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else None, raw_path, run_time)
-    loaded = raw_rows(decided.where(F.col("dead_reason").isNull()), load_number, load_number, run_time)
-    write_raw(loaded, raw_path)
-    record_load(spark, raw_path, load_number, run_time, loaded)
+    new = decided.where(F.col("dead_reason").isNull())
+    write_raw(raw_rows(new, load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time, event_days(new))
     write_dead(dead_rows(decided.where(F.col("dead_reason").isNotNull()), run_time, "dead_reason"), dead_path)
     return read_dead(spark, dead_path).select(
         "_original_id", "_reason", "event_type", "actor_id", "source", "timestamp", "attributes"
@@ -309,7 +341,7 @@ def dead_letter_replay(
     if repair is not None:
         latest = repair(latest)
     as_log = latest.select(F.col("_original_id").alias("message_id"), "event_type", "actor_id", "source", "timestamp", "attributes")
-    loaded = known_ids(spark, raw, raw_path).withColumn("_loaded", F.lit(True))
+    loaded = stored_ids(spark, as_log, raw, raw_path).withColumn("_loaded", F.lit(True))
     d = decode(as_log).join(loaded, "message_id", "left")
     outcome = (
         F.when(F.col("_loaded").isNotNull(), F.lit("already_loaded"))
@@ -319,9 +351,9 @@ def dead_letter_replay(
     decided = d.withColumn("outcome", outcome).checkpoint()
     current = read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else raw
     load_number = reserve_load(spark, current, raw_path, run_time)
-    replayed = raw_rows(decided.where(F.col("outcome") == "replayed"), load_number, load_number, run_time)
-    write_raw(replayed, raw_path)
-    record_load(spark, raw_path, load_number, run_time, replayed)
+    new = decided.where(F.col("outcome") == "replayed")
+    write_raw(raw_rows(new, load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time, event_days(new))
     return decided.select(
         F.col("message_id").alias("_original_id"),
         "outcome",
@@ -344,9 +376,9 @@ def recover_pending(
     msgs = decided.dropDuplicates(["message_id"])
     current = read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing
     load_number = reserve_load(spark, current, raw_path, run_time)
-    reloaded = raw_rows(msgs.where(F.col("action") == "reload"), load_number, load_number, run_time)
-    write_raw(reloaded, raw_path)
-    record_load(spark, raw_path, load_number, run_time, reloaded)
+    new = msgs.where(F.col("action") == "reload")
+    write_raw(raw_rows(new, load_number, load_number, run_time), raw_path)
+    record_load(spark, raw_path, load_number, run_time, event_days(new))
     dead = msgs.where(F.col("action") == "dead_letter").withColumn(
         "dead_reason", F.coalesce(F.col("reason"), F.lit(EXCEEDED))
     )

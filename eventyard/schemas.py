@@ -103,6 +103,16 @@ BATCH_FLUSHES = _schema(
     ("finished_at", TimestampType()),
 )
 
+# Flushes as this library's loaders record them: the number of raw rows comes with the line.
+FLUSH_RECORDS = StructType(BATCH_FLUSHES.fields + [StructField("rows", LongType(), True)])
+
+# When the loader acknowledged a message, after storing it.
+MESSAGE_ACKS = _schema(
+    ("message_id", StringType()),
+    ("acked_at", TimestampType()),
+    ("batch_id", LongType()),
+)
+
 # One receipt per bulk request line.
 RECEIPTS = _schema(
     ("request_key", LongType()),
@@ -121,6 +131,7 @@ TABLES = {
     "dead_letters": DEAD_LETTERS,
     "pending_entries": PENDING_ENTRIES,
     "batch_flushes": BATCH_FLUSHES,
+    "message_acks": MESSAGE_ACKS,
 }
 
 __all__ = [
@@ -134,6 +145,8 @@ __all__ = [
     "DEAD_LETTERS",
     "PENDING_ENTRIES",
     "BATCH_FLUSHES",
+    "FLUSH_RECORDS",
+    "MESSAGE_ACKS",
     "RECEIPTS",
     "TABLES",
 ]

@@ -33,16 +33,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 RETENTION = "_retention"
 
 
+def first_day(spark: SparkSession, path: str):
+    """The first day that retention left in the raw table at ``path``; None when it never ran."""
+    if not _exists(spark, f"{path}/{RETENTION}"):
+        return None
+    return spark.read.schema("first_day DATE").parquet(f"{path}/{RETENTION}").agg(F.max("first_day")).first()[0]
+
+
 def read_raw(spark: SparkSession, path: str, all_days: bool = False) -> DataFrame:
     """Read a day-partitioned raw table written by this library, without the days that retention dropped.
 
     ``all_days`` reads those too, for as long as their files are there.
     """
     rows = spark.read.schema(schemas.RAW_TABLE).parquet(path)
-    if not all_days and _exists(spark, f"{path}/{RETENTION}"):
-        first = spark.read.schema("first_day DATE").parquet(f"{path}/{RETENTION}").agg(F.max("first_day")).first()[0]
-        rows = rows.where(F.col("day") >= F.lit(first))
-    return rows
+    first = None if all_days else first_day(spark, path)
+    return rows if first is None else rows.where(F.col("day") >= F.lit(str(first)).cast("date"))
 
 
 def with_day(raw: DataFrame) -> DataFrame:

@@ -19,6 +19,14 @@ from eventyard.streaming.loader import start_loader
 from eventyard.streaming.rollup import start_rollup_stream, stream_raw
 
 
+def finish(query) -> None:
+    """Stop a streaming query once it has committed the micro-batch it is working on."""
+    if query is not None and query.isActive:
+        while query.status["isTriggerActive"] and query.isActive:
+            time.sleep(0.1)
+        query.stop()
+
+
 @dataclass
 class Worker:
     spark: SparkSession
@@ -29,6 +37,10 @@ class Worker:
     checkpoint_root: str
     interval: str | None = None
     start_watermark: object = None
+    flushes_path: str | None = None
+    sole_loader: bool = False
+    pending: DataFrame | None = None
+    acks_path: str | None = None
 
     def run(self) -> None:
         """Drain (or, with ``interval``, start) the loader, then the rollup keeper.
@@ -42,17 +54,16 @@ class Worker:
             self.raw_path,
             self.dead_path,
             f"{self.checkpoint_root}/loader",
-            files_per_trigger=64,
             interval=self.interval,
-            loaded_elsewhere=True,
+            loaded_elsewhere=not self.sole_loader,
+            flushes_path=self.flushes_path,
         )
         if self.interval is None:
             self.loader.awaitTermination()
         self.keeper = start_rollup_stream(
             self.spark,
-            stream_raw(self.spark, self.raw_path, files_per_trigger=64),
+            stream_raw(self.spark, self.raw_path),
             self.rollup_path,
-            self.raw_path,
             f"{self.checkpoint_root}/rollup",
             start_watermark=self.start_watermark,
             interval="60 seconds" if self.interval else None,
@@ -62,11 +73,8 @@ class Worker:
 
     def stop(self) -> None:
         """Stop both queries after the micro-batch they are working on."""
-        for q in (getattr(self, "loader", None), getattr(self, "keeper", None)):
-            if q is not None and q.isActive:
-                while q.status["isTriggerActive"] and q.isActive:
-                    time.sleep(0.1)
-                q.stop()
+        finish(getattr(self, "loader", None))
+        finish(getattr(self, "keeper", None))
 
     def coverage(self, as_of, lookahead: int = 7) -> DataFrame:
         return partition_coverage(read_raw(self.spark, self.raw_path), as_of, lookahead)

@@ -1,15 +1,18 @@
 """Loading the log: outcomes, idempotent reruns, dead letters, streaming with a stop and restart."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventyard import jobs
 from eventyard.operators import log as L
 from eventyard.operators import rollup as R
-from eventyard.plans import loader
+from eventyard.plans import loader, maintenance
 from eventyard.session import run_dir
-from eventyard.sources.tables import read_raw
+from eventyard.sources.tables import read_raw, read_rollup, stage_rollup, with_day, write_raw
 from eventyard.streaming import loader as SL
+from eventyard.streaming import rollup as SR
 
 
 def made_up_log(spark):
@@ -84,31 +87,68 @@ def test_late_events_stream_equals_batch_rollup(spark, sf001):
     assert got == want
 
 
-def test_stream_rollup_formula(spark, sf001):
-    got = {tuple(r[:3]): r["count"] for r in jobs.stream_daily_rollup(spark, sf001).collect()}
+def hourly_recounts(stored, raw, start):
+    """What ticks by the clock leave: brute force over every full hour from ``start`` to the last arrival.
+
+    ``stored`` maps keys to (count, applied_through); ``raw`` lists (key, arrival).
+    """
+    counts = {k: c for k, (c, _) in stored.items()}
+    recounted = set()
+    arrivals = {}
+    for k, t in raw:
+        arrivals.setdefault(k, []).append(t)
+        mark = stored.get(k, (0, None))[1]
+        if t > start and (mark is None or t > mark):
+            counts[k] = counts.get(k, 0) + 1
+    hour, last = start + dt.timedelta(hours=1), max(t for _, t in raw)
+    while hour <= last:
+        recounted |= {k for k, ts in arrivals.items() if k[0] >= hour.date() - dt.timedelta(days=1) and min(ts) <= hour}
+        hour += dt.timedelta(hours=1)
+    return counts | {k: len(arrivals[k]) for k in recounted}
+
+
+def test_stream_rollup_follows_the_clock(spark, sf001):
+    """The rollup kept by the stream equals hourly recounts by arrival time, for any micro-batch size."""
     stored = {tuple(r[:3]): (r["count"], r["applied_through"]) for r in jobs._rollup(spark, sf001).collect()}
-    raw = jobs._t(spark, sf001, "events_raw").select(F.to_date("timestamp").alias("day"), "event_type", "source", "ingested_at").collect()
-    import datetime as dt
-
-    wm = dt.datetime(2024, 3, 30)
-    cut = dt.date(2024, 3, 31)
-    want = {}
+    start = dt.datetime(2024, 3, 30)
+    rows = jobs._t(spark, sf001, "events_raw").select(F.to_date("timestamp"), "event_type", "source", "ingested_at")
+    raw = [(tuple(r[:3]), r[3]) for r in rows.collect()]
+    want = hourly_recounts(stored, raw, start)
+    source = jobs._raw_stream_source(spark, sf001, None)
+    for files in (1000, 45):
+        out = run_dir(spark, "test-clock")
+        rollup = stage_rollup(spark, sf001, f"{out}/rollup")
+        SR.run_rollup_stream(spark, SR.stream_raw(spark, source, files), rollup, f"{out}/ckpt", start_watermark=start)
+        assert {tuple(r[:3]): r["count"] for r in read_rollup(spark, rollup).select(*R.ROLLUP_COLUMNS).collect()} == want
+    # The job adds a last recount after all rows: keys of 31 March and later then count every row.
     recent = {}
-    for r in raw:
-        k = (r["day"], r["event_type"], r["source"])
-        if r["day"] >= cut:
+    for k, _ in raw:
+        if k[0] >= dt.date(2024, 3, 31):
             recent[k] = recent.get(k, 0) + 1
-        else:
-            mark = stored.get(k, (0, None))[1]
-            if r["ingested_at"] > wm and (mark is None or r["ingested_at"] > mark):
-                want[k] = want.get(k, 0) + 1
-    for k, (c, _) in stored.items():
-        if k[0] < cut:
-            want[k] = want.get(k, 0) + c
-        elif k not in recent:
-            want[k] = c
-    want.update(recent)
-    assert got == want
+    assert {tuple(r[:3]): r["count"] for r in jobs.stream_daily_rollup(spark, sf001).collect()} == want | recent
+
+
+def test_stream_skips_days_that_retention_dropped(spark):
+    out = run_dir(spark, "test-retention-stream")
+    day = "2024-03-0{} 10:00:00"
+    rows = [(i, f"t{i}", "web", day.format(i)) for i in range(1, 6)]
+    raw = spark.createDataFrame(rows, "id BIGINT, event_type STRING, source STRING, t STRING")
+    raw = raw.select("id", "event_type", "source", F.col("t").cast("timestamp").alias("timestamp"))
+    write_raw(with_day(raw.withColumn("ingested_at", F.col("timestamp"))), f"{out}/raw")
+    maintenance.raw_retention(spark, f"{out}/raw", keep_days=2, as_of="2024-03-05 12:00:00")
+    got = SR.late_event_rollup(spark, SR.stream_raw(spark, f"{out}/raw"), f"{out}/rollup", f"{out}/ckpt")
+    assert sorted(r["event_type"] for r in got.collect()) == ["t3", "t4", "t5"]
+
+
+def test_loader_batches_hold_at_most_500_messages(spark, sf001):
+    out = run_dir(spark, "test-batch-size")
+    log_path = jobs._log_folder(spark, sf001, out)
+    SL.run_loader(spark, log_path, f"{out}/raw", f"{out}/dead", f"{out}/ckpt", flushes_path=f"{out}/flushes")
+    per_batch = read_raw(spark, f"{out}/raw").groupBy("batch_id").count()
+    flushes = loader.read_flushes(spark, f"{out}/flushes")
+    assert 0 < per_batch.agg(F.max("count")).first()[0] <= 500
+    wrong = flushes.join(per_batch, "batch_id", "full").where("coalesce(rows, -1) <> coalesce(count, 0) OR finished_at < started_at")
+    assert wrong.count() == 0
 
 
 def test_stream_dedup_keeps_first_arrival_within_a_day(spark, sf001):
