@@ -8,13 +8,17 @@ the number of ranges), and finish with windows partitioned by range.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventyard.session import written
+
 _BUCKET = "_order_range"
 
 
-def _ranges(df: DataFrame, lead: str, n: int) -> Column:
+def range_number(df: DataFrame, lead: str, n: int) -> Column:
     """Column giving the range of each row: the number of split points below its ``lead`` value.
 
     Equal lead values always share a range, so ties are ordered inside one window.
@@ -38,7 +42,7 @@ def running_total(
     """
     n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = df.withColumn("_order_value", value)
-    staged = staged.withColumn(_BUCKET, _ranges(staged, order[0], n))
+    staged = staged.withColumn(_BUCKET, range_number(staged, order[0], n))
     per_range = staged.groupBy(_BUCKET).agg(F.sum("_order_value").alias("_range_total"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
@@ -99,3 +103,40 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def values_at_ranks(df: DataFrame, keys: list[str], value: str, ranks: dict[str, str]) -> DataFrame:
+    """Exact order statistics per group: one row per ``keys`` with ``n``, its values that are not null, and
+    for each entry of ``ranks`` the value at that rank (from 1), given as SQL over ``n``.
+
+    Ranks are counted, not collected: equal values are counted first, the distinct ones are dealt by ranges of
+    (keys, value), and each range starts from the counts of those before it. A group of any size is spread
+    over as many ranges as it fills.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
+    dealt = written(counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    ranges = (
+        dealt.groupBy(*keys, "_range")
+        .agg(F.sum("_count").alias("_total"))
+        .withColumn("n", F.sum("_total").over(group))
+        .withColumn("_before", F.sum("_total").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_total"))
+    )
+    for name, rank in ranks.items():
+        ranges = ranges.withColumn(f"_rank_{name}", F.expr(rank))
+    holds = [F.col(f"_rank_{name}").between(F.col("_before") + 1, F.col("_before") + F.col("_total")) for name in ranks]
+    # Only the ranges that hold a wanted rank are ordered.
+    wanted = ranges.where(reduce(Column.__or__, holds))
+    matching = [F.col(f"d.{k}").eqNullSafe(F.col(f"w.{k}")) for k in [*keys, "_range"]]
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.alias("d").join(wanted.alias("w"), reduce(Column.__and__, matching)).select(
+        *[F.col(f"d.{k}").alias(k) for k in [*keys, "_range"]], value, "_count", "_before", "n", *[f"_rank_{name}" for name in ranks]
+    )
+    placed = placed.withColumn("_upto", F.col("_before") + F.sum("_count").over(inside))
+    at = lambda name: F.col(f"_rank_{name}").between(F.col("_upto") - F.col("_count") + 1, F.col("_upto"))
+    return placed.groupBy(*keys).agg(F.max("n").alias("n"), *[F.max(F.when(at(name), F.col(value))).alias(name) for name in ranks])
+
+
+def percentile_rank(percent: int) -> str:
+    """The rank of the smallest value that at least ``percent`` of ``n`` values do not exceed."""
+    return f"({percent} * n + 99) div 100"

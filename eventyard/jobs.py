@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, root)``: ``root`` is a folder holding the exported tables as
 ``<name>.parquet`` (bulk_requests, event_log, events_raw, daily_counts, dead_letters,
-pending_entries, batch_flushes). Read-only reports return a lazy DataFrame. Jobs that write
+pending_entries, batch_flushes, message_acks). Read-only reports return a lazy DataFrame. Jobs that write
 work on new tables below the shared checkpoint folder (``spark.checkpoint.dir``), seeded from
 the exports where the job needs existing state, and return what they wrote, read back.
 """
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard import schemas
-from eventyard.operators import bulk, log, monitoring, reads
+from eventyard.operators import actors, attributes, bulk, delivery, log, monitoring, reads
 from eventyard.operators import rollup as R
-from eventyard.plans import ingest, loader, maintenance, rollups
+from eventyard.plans import ingest, loader, maintenance, repair, restart, rollups
 from eventyard.session import configure, run_dir
 from eventyard.sources.event_log import append_messages
 from eventyard.sources.request_files import write_request_files
@@ -191,6 +191,22 @@ def pending_recovery(spark, root):
     return loader.recover_pending(spark, decisions, f"{out}/raw", f"{out}/dead", existing=raw)
 
 
+def loader_restart(spark, root):
+    """Start the loader after its stop: settle pending messages, then load the rest of the log."""
+    out = run_dir(spark, "restart")
+    return restart.restart_loader(
+        spark,
+        _t(spark, root, "event_log"),
+        _t(spark, root, "pending_entries"),
+        f"{out}/raw",
+        f"{out}/dead",
+        f"{out}/acks",
+        f"{out}/flushes",
+        existing_raw=_raw(spark, root),
+        existing_dead=_t(spark, root, "dead_letters"),
+    )
+
+
 # ------------------------------------------------------------------------- raw reads
 
 
@@ -275,9 +291,59 @@ def raw_retention(spark, root):
     return maintenance.raw_retention(spark, path, keep_days=14, as_of=AS_OF_NOON)
 
 
+def double_load_repair(spark, root):
+    """Remove repeated loads of messages from a raw copy and take them out of a copy of the rollup."""
+    out = run_dir(spark, "repair")
+    path = _loaded_copy(spark, root, f"{out}/raw")
+    return repair.double_load_repair(spark, path, stage_rollup(spark, root, f"{out}/rollup"), f"{out}/repairs")
+
+
+# -------------------------------------------------------------------------- analytics
+
+
+def active_actors(spark, root):
+    """Daily, weekly and monthly active actors for each day of March."""
+    return actors.active_actors(_raw(spark, root), MONTH_START, MONTH_END)
+
+
+def actor_sessions(spark, root):
+    """Each actor's sessions, cut where it pauses for more than 30 minutes."""
+    return actors.actor_sessions(_raw(spark, root), gap_minutes=30)
+
+
+def signup_funnel(spark, root):
+    """From first page view to signup to payment within 14 days, per source of the first view."""
+    return actors.signup_funnel(_raw(spark, root), window_days=14)
+
+
+def signup_cohorts(spark, root):
+    """Weekly retention of the actors who signed up in each week of the first quarter."""
+    return actors.signup_cohorts(_raw(spark, root), "2024-01-01", "2024-04-01")
+
+
+def attribute_catalog(spark, root):
+    """The attributes each event type carries, how often and with what kinds of values."""
+    return attributes.attribute_catalog(_raw(spark, root))
+
+
 # ------------------------------------------------------------------------ monitoring
 
 
+def loader_latency(spark, root):
+    """Per arrival hour, the time from a message's arrival to its acknowledgement."""
+    return delivery.loader_latency(*[_t(spark, root, t) for t in ("message_acks", "event_log", "events_raw", "dead_letters")])
+
+
+def loader_batch_outcomes(spark, root):
+    """Per loader flush, rows loaded, replayed, dead-lettered and never acknowledged."""
+    return delivery.loader_batch_outcomes(*[_t(spark, root, t) for t in ("batch_flushes", "events_raw", "dead_letters", "message_acks")])
+
+
+def rollup_retention_guard(spark, root):
+    """Days whose stored counts a backfill would lose, after retention ran on 20 March."""
+    return R.retention_guard(_rollup(spark, root), _raw(spark, root), keep_days=14, dropped_at="2024-03-20 12:00:00")
+
+
 def partition_coverage(spark, root):
     """Rows per expected day from 27 March to 4 April, zeros included."""
     return monitoring.partition_coverage(_raw(spark, root), "2024-03-28 12:00:00", lookahead=7)

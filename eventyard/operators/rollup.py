@@ -158,6 +158,43 @@ def check_backfill(start_date, end_date, retention_cutoff=None) -> bool:
     return start <= end
 
 
+def retention_guard(rollup: DataFrame, raw: DataFrame, keep_days: int, dropped_at) -> DataFrame:
+    """Days whose raw rows retention dropped at ``dropped_at``, but whose stored counts a backfill would replace
+    with the few rows that arrived since.
+
+    One row per such day: stored_rows (all keys of the day), rows_at_risk (keys with later rows), their
+    stored_events and recount_events, and events_lost, the difference.
+    """
+    dropped_at = dt.datetime.fromisoformat(str(dropped_at))
+    gone = F.col("day") < F.lit(str(dropped_at.date() - dt.timedelta(days=keep_days)))
+    later = raw.where(gone & (F.col("ingested_at") > F.lit(dropped_at).cast("timestamp")))
+    recount = later.groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("recount"))
+    at_risk = F.col("recount").isNotNull()
+    return (
+        rollup.where(gone)
+        .join(recount, ROLLUP_KEY, "left")
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("stored_rows"),
+            F.count("recount").alias("rows_at_risk"),
+            F.sum(F.when(at_risk, F.col("count"))).alias("stored_events"),
+            F.sum("recount").alias("recount_events"),
+        )
+        .where("rows_at_risk > 0")
+        .withColumn("events_lost", F.col("stored_events") - F.col("recount_events"))
+    )
+
+
+ROLLUP_RETENTION_GUARD_SQL = """
+WITH s AS (SELECT DISTINCT day, event_type, source, count FROM daily_counts WHERE day < DATE '2024-03-06'),
+r AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, event_type, source, count(*) AS n FROM events_raw
+      WHERE ingested_at > TIMESTAMPTZ '2024-03-20 12:00:00+00' GROUP BY ALL)
+SELECT day, count(*) AS stored_rows, count(n) AS rows_at_risk, CAST(sum(count) FILTER (WHERE n IS NOT NULL) AS BIGINT) AS stored_events,
+       CAST(sum(n) AS BIGINT) AS recount_events, CAST(sum(count) FILTER (WHERE n IS NOT NULL) - sum(n) AS BIGINT) AS events_lost
+FROM s LEFT JOIN r USING (day, event_type, source) GROUP BY day HAVING count(n) > 0
+"""
+
+
 def drift_audit(rollup: DataFrame, raw: DataFrame, start_date, end_date) -> DataFrame:
     """Keys whose stored count differs from a recount of raw rows, over [start_date, end_date]."""
     lo, hi = F.lit(start_date).cast("date"), F.lit(end_date).cast("date")

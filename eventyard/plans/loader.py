@@ -19,6 +19,7 @@ from eventyard.functions import times
 from eventyard.functions.ordering import running_total
 from eventyard.operators.log import decode
 from eventyard.operators.monitoring import deliveries
+from eventyard.session import written
 from eventyard.sources.tables import read_raw, refresh, write_raw
 
 ID_SPAN = 2**32
@@ -238,7 +239,7 @@ def load_log(
         .when(~F.col("ok"), F.lit("dead_letter"))
         .otherwise(F.lit("loaded"))
     )
-    decided = d.withColumn("outcome", outcome).checkpoint()
+    decided = written(d.withColumn("outcome", outcome))
     load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing, raw_path, run_time)
     new = decided.where(F.col("outcome") == "loaded")
     write_raw(raw_rows(new, load_number, load_number, run_time), raw_path)
@@ -268,7 +269,7 @@ def raw_append(
     loaded = stored_ids(spark, log, existing, raw_path)
     d = decode(log).where("ok").join(loaded, "message_id", "left_anti")
     load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing, raw_path, run_time)
-    rows = raw_rows(d, load_number, load_number, run_time).checkpoint()
+    rows = written(raw_rows(d, load_number, load_number, run_time))
     write_raw(rows, raw_path)
     record_load(spark, raw_path, load_number, run_time, rows)
     return read_raw(spark, raw_path).where(F.col("batch_id") == load_number).select(
@@ -303,7 +304,7 @@ def dead_letter_route(
     """
     run_time = run_time or now_utc()
     handled = stored_ids(spark, log, None, raw_path).unionByName(known_dead(spark, dead_path))
-    decided = route(decode(log), deliveries(pending)).join(handled, "message_id", "left_anti").checkpoint()
+    decided = written(route(decode(log), deliveries(pending)).join(handled, "message_id", "left_anti"))
     load_number = reserve_load(spark, read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else None, raw_path, run_time)
     new = decided.where(F.col("dead_reason").isNull())
     write_raw(raw_rows(new, load_number, load_number, run_time), raw_path)
@@ -348,7 +349,7 @@ def dead_letter_replay(
         .when(F.col("ok"), F.lit("replayed"))
         .otherwise(F.lit("still_invalid"))
     )
-    decided = d.withColumn("outcome", outcome).checkpoint()
+    decided = written(d.withColumn("outcome", outcome))
     current = read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else raw
     load_number = reserve_load(spark, current, raw_path, run_time)
     new = decided.where(F.col("outcome") == "replayed")
@@ -372,7 +373,7 @@ def recover_pending(
     """Carry out pending-message decisions: reload 'reload' messages, dead-letter 'dead_letter'
     ones. ``decisions`` comes from ``operators.monitoring.pending_recovery``."""
     run_time = run_time or now_utc()
-    decided = decisions.checkpoint()
+    decided = written(decisions)
     msgs = decided.dropDuplicates(["message_id"])
     current = read_raw(spark, raw_path, all_days=True) if exists(spark, raw_path) else existing
     load_number = reserve_load(spark, current, raw_path, run_time)

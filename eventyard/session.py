@@ -5,17 +5,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC days, last-wins duplicate JSON keys (as Python's parser does),
-# micro-second Parquet timestamps (so time statistics can skip row groups), adaptive execution, and
-# batches of few rows for Python workers, since a row can hold a long text.
+# micro-second Parquet timestamps (so time statistics can skip row groups), adaptive execution that
+# splits a hot key's join even where that costs another shuffle, and batches of few rows for Python workers, since a row can hold a long text.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
@@ -51,3 +52,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, below the shared root."""
     return f"{shared_root(spark)}/eventyard/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as a working table below the shared root and read back.
+
+    Cuts the lineage as ``checkpoint()`` does, but computes the rows only once and lets readers skip columns.
+    """
+    path = run_dir(df.sparkSession, "work")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

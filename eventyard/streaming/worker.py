@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventyard.operators.monitoring import partition_coverage
+from eventyard.plans.restart import restart_loader
+from eventyard.sources.event_log import read_log
 from eventyard.sources.tables import read_raw
 from eventyard.streaming.loader import start_loader
 from eventyard.streaming.rollup import start_rollup_stream, stream_raw
@@ -43,11 +45,14 @@ class Worker:
     acks_path: str | None = None
 
     def run(self) -> None:
-        """Drain (or, with ``interval``, start) the loader, then the rollup keeper.
+        """Settle ``pending`` messages if given, then drain (or, with ``interval``, start) the loader and the
+        rollup keeper.
 
         The loader takes a load number in the raw table first, so even a new table has its folder when
         the keeper starts.
         """
+        if self.pending is not None:
+            self.settle_pending()
         self.loader = start_loader(
             self.spark,
             self.log_path,
@@ -71,6 +76,19 @@ class Worker:
         if self.interval is None:
             self.keeper.awaitTermination()
 
+    def settle_pending(self) -> None:
+        """Load or set aside the messages that the last run received but did not acknowledge."""
+        waiting = self.pending.select("message_id").distinct()
+        restart_loader(
+            self.spark,
+            read_log(self.spark, self.log_path).join(waiting, "message_id", "left_semi"),
+            self.pending,
+            self.raw_path,
+            self.dead_path,
+            self.acks_path or f"{self.checkpoint_root}/acks",
+            self.flushes_path or f"{self.checkpoint_root}/flushes",
+        )
+
     def stop(self) -> None:
         """Stop both queries after the micro-batch they are working on."""
         finish(getattr(self, "loader", None))

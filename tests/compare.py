@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["bulk_requests", "event_log", "events_raw", "daily_counts", "dead_letters", "pending_entries", "batch_flushes"]
+TABLES = ["bulk_requests", "event_log", "events_raw", "daily_counts", "dead_letters", "pending_entries", "batch_flushes", "message_acks"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
