@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import byte_bpe, language_model, line_dedup, near_duplicates, packing, secret_scan, toxicity, vector_duplicates, vector_search
+from eventyard.llm import byte_bpe, decontamination, language_model, line_dedup, near_duplicates, packing, secret_scan, toxicity, vector_duplicates, vector_search
 from eventyard.session import configure
 
 
@@ -94,3 +94,18 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, word for word or nearly so."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that lie in passages of ten words of benchmark items, and these items."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(documents, _table(spark, folder, "benchmark"), size=10)
+    return found.select(
+        "doc_id",
+        F.col("found.words").alias("n_words"),
+        F.col("found.hits").alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("found.hits") > 0).alias("contaminated"),
+        "found.spans",
+    )
