@@ -137,6 +137,15 @@ def values_at_ranks(df: DataFrame, keys: list[str], value: str, ranks: dict[str,
     return placed.groupBy(*keys).agg(F.max("n").alias("n"), *[F.max(F.when(at(name), F.col(value))).alias(name) for name in ranks])
 
 
+def ranked(df: DataFrame, column: str, out: str = "position") -> DataFrame:
+    """Number distinct values of ``column`` from 1 in their order, range by range instead of in one task."""
+    dealt = written(df.repartitionByRange(column).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    before = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(column))
+    return dealt.join(F.broadcast(before), "_range").withColumn(out, F.col("_before") + place).drop("_range", "_before")
+
+
 def percentile_rank(percent: int) -> str:
     """The rank of the smallest value that at least ``percent`` of ``n`` values do not exceed."""
     return f"({percent} * n + 99) div 100"

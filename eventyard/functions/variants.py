@@ -58,3 +58,12 @@ def let(value: Column, body) -> Column:
     binding it as the element of a one-element array and reading it in a lambda does.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def may_have_key(text: Column, key: str) -> Column:
+    """Whether JSON text can hold ``key``, spelled out or escaped: a cheap test before parsing."""
+    return text.contains(key) | text.contains("\\u")
+
+
+def is_number(v: Column) -> Column:
+    return kind(v).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")

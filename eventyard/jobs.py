@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard import schemas
-from eventyard.operators import actors, attributes, bulk, delivery, log, monitoring, reads
+from eventyard.operators import actors, attributes, bulk, delivery, experiments, log, monitoring, reads
 from eventyard.operators import rollup as R
-from eventyard.plans import ingest, loader, maintenance, repair, restart, rollups
+from eventyard.plans import ingest, latencies, loader, maintenance, repair, restart, rollups, statements
 from eventyard.session import configure, run_dir
 from eventyard.sources.event_log import append_messages
 from eventyard.sources.request_files import write_request_files
@@ -326,6 +326,27 @@ def attribute_catalog(spark, root):
     return attributes.attribute_catalog(_raw(spark, root))
 
 
+def experiment_results(spark, root):
+    """How many actors of each A/B variant go on to pay, compared with the control group."""
+    return experiments.experiment_results(_raw(spark, root))
+
+
+def usage_statements(spark, root):
+    """Write and return every weekly statement of the API calls made from 4 to 31 March."""
+    out = run_dir(spark, "statements")
+    raw = _raw(spark, root)
+    last = raw.agg(F.max("ingested_at")).first()[0] or _ts(MONTH_END)
+    as_of = max(last, _ts(MONTH_END)) + dt.timedelta(days=15)  # by then the last open week has closed
+    return statements.write_statements(spark, raw, f"{out}/statements", "2024-03-04", "2024-04-01", as_of)
+
+
+def latency_rollup(spark, root):
+    """Count latencies into a new daily rollup and read weekly percentiles from it."""
+    out = run_dir(spark, "latencies")
+    latencies.add_latencies(spark, _raw(spark, root), f"{out}/latencies")
+    return latencies.weekly_percentiles(spark, f"{out}/latencies", "2024-03-04", MONTH_END)
+
+
 # ------------------------------------------------------------------------ monitoring
 
 
@@ -517,7 +538,10 @@ def rollup_merge_replace(spark, root):
 def rollup_incremental(spark, root):
     """Add rows that arrived on 30 March to a copy of the rollup, with progress markers."""
     path = _rollup_copy(spark, root, "incremental")
-    rollup, _, _ = rollups.incremental(spark, path, _raw(spark, root), _ts(DELTA_SINCE), _ts(DELTA_UNTIL))
+    raw = _raw(spark, root)
+    raw_path = stage_raw(spark, root)
+    loader.record_import(spark, raw_path)
+    rollup, _, _ = rollups.incremental(spark, path, raw, _ts(DELTA_SINCE), _ts(DELTA_UNTIL), raw_path=raw_path)
     return rollup.select(*R.ROLLUP_COLUMNS)
 
 

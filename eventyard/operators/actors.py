@@ -2,7 +2,7 @@
 
 One actor may hold a large share of all rows. Rows are therefore counted into days, weeks or stretches of
 time before anything is ordered per actor, so that what one actor's window holds is bounded by the
-calendar; where rows must meet per actor, the join splits a hot actor over several tasks.
+calendar.
 """
 
 from __future__ import annotations
@@ -130,8 +130,14 @@ FROM s GROUP BY actor_id, session
 
 def _earliest_from(events: DataFrame, actors: DataFrame, since: str, out: str) -> DataFrame:
     """Add ``out``: each actor's earliest of ``events`` at or after its time in the column ``since``."""
-    later = events.join(actors.select("actor_id", since), "actor_id").where(F.col("timestamp") >= F.col(since))
-    return actors.join(later.groupBy("actor_id").agg(F.min("timestamp").alias(out)), "actor_id", "left")
+    hour = lambda time: F.date_trunc("hour", time).alias("hour")
+    starts = actors.where(F.col(since).isNotNull()).select("actor_id", since, hour(since))
+    # Of later hours the first event is enough; only those of the starting hour are compared one by one.
+    hourly = events.groupBy("actor_id", hour("timestamp")).agg(F.min("timestamp").alias("timestamp"))
+    later = hourly.join(starts.withColumnRenamed("hour", "start"), "actor_id").where("hour > start")
+    within = events.withColumn("hour", hour("timestamp")).join(starts, ["actor_id", "hour"]).where(F.col("timestamp") >= F.col(since))
+    found = later.select("actor_id", "timestamp").unionByName(within.select("actor_id", "timestamp"))
+    return actors.join(found.groupBy("actor_id").agg(F.min("timestamp").alias(out)), "actor_id", "left")
 
 
 def signup_funnel(raw: DataFrame, window_days: int = 14) -> DataFrame:

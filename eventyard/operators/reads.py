@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventyard.functions import variants as V
-from eventyard.functions.ordering import numbered
+from eventyard.functions.ordering import numbered, ranked
 from eventyard.schemas import RAW_COLUMNS
 
 def page_order() -> list[Column]:
@@ -218,11 +218,10 @@ def events_summary(rollup: DataFrame, start_date=None, end_date=None, top_n: int
 def distinct_event_types(rollup: DataFrame) -> DataFrame:
     """Distinct event types anywhere in the rollup, in code-point order, numbered from 1.
 
-    The distinct step is a partial aggregate; only the distinct types (the vocabulary, not the
-    events) are numbered in one ordered pass.
+    Types are free text, so they are numbered range by range.
     """
-    types = rollup.select("event_type").distinct()
-    return numbered(types, [F.col("event_type")]).select("position", "event_type")
+    types = ranked(rollup.select("event_type").distinct(), "event_type")
+    return types.select(F.col("position").cast("int").alias("position"), "event_type")
 
 
 def daily_volume_trend(

@@ -38,7 +38,7 @@ def now_utc() -> dt.datetime:
 
 
 LOADS = "_loads"
-LOADS_SCHEMA = "load BIGINT, loaded_at TIMESTAMP, day DATE"
+LOADS_SCHEMA = "load BIGINT, loaded_at TIMESTAMP, day DATE, since TIMESTAMP"
 COMPLETE = dt.date(1, 1, 1)  # the entry that closes a load, next to those of its days
 
 
@@ -68,7 +68,7 @@ def next_load_number(spark: SparkSession, raw: DataFrame | None, raw_path: str |
 def reserve_load(spark: SparkSession, raw: DataFrame | None, raw_path: str, loaded_at: dt.datetime) -> int:
     """Take the next load number of a raw table, before anything is written under it."""
     load = next_load_number(spark, raw, raw_path)
-    line_of(spark, LOADS_SCHEMA, load, loaded_at, None).write.mode("append").parquet(f"{raw_path}/{LOADS}")
+    line_of(spark, LOADS_SCHEMA, load, loaded_at, None, None).write.mode("append").parquet(f"{raw_path}/{LOADS}")
     return load
 
 
@@ -93,6 +93,22 @@ def record_load(spark: SparkSession, raw_path: str, load: int, loaded_at: dt.dat
     entry.coalesce(1).write.mode("append").parquet(f"{raw_path}/{LOADS}")
 
 
+def record_import(spark: SparkSession, raw_path: str) -> None:
+    """Give a raw table that was laid out from an export its load record: for each hour of arrivals, the days
+    that its rows went to."""
+    if exists(spark, f"{raw_path}/{LOADS}/_SUCCESS"):
+        return
+    rows = read_raw(spark, raw_path, all_days=True)
+    hours = rows.groupBy(F.date_trunc("hour", "ingested_at"), "day").agg(
+        F.max("id").alias("id"), F.max("ingested_at").alias("loaded_at"), F.min("ingested_at").alias("since")
+    )
+    days = hours.select(F.expr(f"id div {ID_SPAN}").alias("load"), "loaded_at", "day", "since")
+    closing = days.groupBy("load").agg(F.max("loaded_at").alias("loaded_at")).select(
+        "load", "loaded_at", F.lit(str(COMPLETE)).cast("date").alias("day"), F.lit(None).cast("timestamp").alias("since")
+    )
+    days.unionByName(closing).coalesce(1).write.mode("overwrite").parquet(f"{raw_path}/{LOADS}")
+
+
 def arrival_days(spark: SparkSession, raw_path: str, since, until) -> DataFrame | None:
     """Days holding rows loaded in (since, until], from the load record.
 
@@ -101,8 +117,8 @@ def arrival_days(spark: SparkSession, raw_path: str, since, until) -> DataFrame
     if not exists(spark, f"{raw_path}/{LOADS}"):
         return None
     lo, hi = F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp")
-    loads = read_loads(spark, raw_path).where((F.col("loaded_at") > lo) & (F.col("loaded_at") <= hi))
-    if not loads.groupBy("load").agg(F.max("day").alias("day")).where("day is null").isEmpty():
+    loads = read_loads(spark, raw_path).where((F.col("loaded_at") > lo) & (F.coalesce("since", "loaded_at") <= hi))
+    if not loads.where("since is null").groupBy("load").agg(F.max("day").alias("day")).where("day is null").isEmpty():
         return None
     return loads.where(F.col("day") > F.lit(str(COMPLETE)).cast("date")).select("day").distinct()
 

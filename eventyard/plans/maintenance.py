@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard import schemas
-from eventyard.plans.loader import dense_index, exists
-
-# Largest n taken with a single top-k (its rows pass through one task).
-TOP_K_LIMIT = 1_000_000
+from eventyard.functions.ordering import values_at_ranks
+from eventyard.plans.loader import exists
 from eventyard.sources.tables import RETENTION, ROWS_PER_FILE, read_raw, refresh
 
 
@@ -22,12 +20,9 @@ def flat_table_copy(spark: SparkSession, raw: DataFrame, target: str, n: int = 1
     flat = spark.read.schema(schemas.EVENTS_RAW)
     if not (exists(spark, target) and flat.parquet(target).count() >= n):
         rows = raw.select(*schemas.RAW_COLUMNS)
-        total = rows.count()
-        if n < total and n <= TOP_K_LIMIT:
-            rows = rows.orderBy("id").limit(n)
-        elif n < total:
-            # Too many rows for one top-k task: number the rows by id range by range instead.
-            rows = dense_index(rows, ["id"]).where(F.col("_index") < n).drop("_index")
+        last = values_at_ranks(rows, [], "id", {"last": str(n)}).first()["last"]  # none: there are fewer rows
+        if last is not None:
+            rows = rows.where(F.col("id") <= last)
         rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(target)
         refresh(spark, target)
     return flat.parquet(target)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventyard.operators import rollup as R
-from eventyard.plans.loader import arrival_days, now_utc
+from eventyard.plans.loader import arrival_days, now_utc, on_days
 from eventyard.sources.tables import read_rollup, write_rollup
 
 
@@ -48,7 +48,7 @@ def incremental(spark: SparkSession, rollup_path: str, raw: DataFrame, since, un
     run_time = run_time or now_utc()
     days = arrival_days(spark, raw_path, since, until) if raw_path else None
     if days is not None:
-        raw = raw.join(F.broadcast(days), "day", "left_semi")  # one row per day
+        raw = on_days(raw, [r["day"] for r in days.collect()])
     old = read_rollup(spark, rollup_path)
     delta = R.incremental_delta(old, raw, since, until).checkpoint()
     merged = R.merge_add(R.touched(old, R.days_of(delta)), delta, run_time, applied_through=until)
