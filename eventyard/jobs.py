@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventyard import schemas
 from eventyard.operators import actors, attributes, bulk, delivery, experiments, log, monitoring, reads
 from eventyard.operators import rollup as R
-from eventyard.plans import ingest, latencies, loader, maintenance, repair, restart, rollups, statements
+from eventyard.plans import forget, ingest, latencies, loader, maintenance, once, repair, restart, rollups, statements
 from eventyard.session import configure, run_dir
 from eventyard.sources.event_log import append_messages
 from eventyard.sources.request_files import write_request_files
@@ -43,6 +43,7 @@ RANGE_SINCE, RANGE_UNTIL = "2024-03-10 00:00:00", "2024-03-13 00:00:00"
 HOUR_SINCE, HOUR_UNTIL = "2024-03-20 14:00:00", "2024-03-20 15:00:00"
 RECENT_SINCE = "2024-03-24 00:00:00"
 HOT_ACTOR = "svc:synthetic-monitor"
+FORGOTTEN = ["user_0000001", "usr-élodie-42", HOT_ACTOR]
 AS_OF_NOON = "2024-03-31 12:00:00"
 AS_OF_AFTER_STOP = "2024-04-01 00:10:00"
 DELTA_SINCE, DELTA_UNTIL = "2024-03-30 00:00:00", "2024-03-31 00:00:00"
@@ -131,6 +132,12 @@ def bulk_ingest_queue(spark, root):
     )
 
 
+def idempotent_ingest(spark, root):
+    """Ingest request files in which clients retry: each request id's events enter a new log once."""
+    out = run_dir(spark, "idempotent")
+    return once.idempotent_ingest(spark, _t(spark, root, "bulk_requests"), f"{out}/event_log", f"{out}/receipts", f"{out}/accepted")
+
+
 def event_log_encode(spark, root):
     """Encode admitted events and append them to a new log folder; returns the messages."""
     out = run_dir(spark, "encode")
@@ -298,6 +305,13 @@ def double_load_repair(spark, root):
     return repair.double_load_repair(spark, path, stage_rollup(spark, root, f"{out}/rollup"), f"{out}/repairs")
 
 
+def forget_actors(spark, root):
+    """Erase three actors from copies of the request files, the event log, the raw table and the dead letters."""
+    out = run_dir(spark, "forget")
+    tables = [_t(spark, root, t) for t in ("bulk_requests", "event_log", "dead_letters")]
+    return forget.forget_actors(spark, FORGOTTEN, *tables, _loaded_copy(spark, root, f"{out}/raw"), out)
+
+
 # -------------------------------------------------------------------------- analytics
 
 

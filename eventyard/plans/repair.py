@@ -15,7 +15,7 @@ from eventyard import schemas
 from eventyard.operators import rollup as R
 from eventyard.plans.loader import exists, line_of
 from eventyard.session import written
-from eventyard.sources.tables import read_raw, read_rollup, refresh, write_rollup
+from eventyard.sources.tables import read_raw, read_rollup, rewrite_days, write_rollup
 
 KEY = schemas.ROLLUP_KEY
 
@@ -58,21 +58,8 @@ def _correct_rollup(spark: SparkSession, rollup_path: str, planned: DataFrame) -
 
 def _rewrite_days(spark: SparkSession, raw_path: str, removed: DataFrame) -> None:
     """Write the raw days that lose rows again, without these rows."""
-    rows = read_raw(spark, raw_path, all_days=True)
     days = [r["day"] for r in removed.select("day").distinct().collect()]
-    kept = rows.where(F.col("day").isin(days)).join(removed.select("id"), "id", "left_anti").select(*rows.columns)
-    left = {r["day"] for r in kept.select("day").distinct().collect()}
-    (
-        kept.repartitionByRange("day", "event_type", "actor_id", "timestamp")
-        .sortWithinPartitions("day", "event_type", "actor_id", "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(raw_path)
-    )
-    for day in set(days) - left:  # a partition that loses every row is not among the written ones
-        spark.createDataFrame([], rows.drop("day").schema).write.mode("overwrite").parquet(f"{raw_path}/day={day}")
-    refresh(spark, raw_path)
+    rewrite_days(spark, raw_path, days, lambda rows: rows.join(removed.select("id"), "id", "left_anti"))
 
 
 def double_load_repair(spark: SparkSession, raw_path: str, rollup_path: str, repair_path: str) -> DataFrame:

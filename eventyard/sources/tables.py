@@ -80,6 +80,25 @@ def write_raw(df: DataFrame, path: str, mode: str = "append", bounded: bool = Fa
     refresh(df.sparkSession, path)
 
 
+def rewrite_days(spark: SparkSession, path: str, days: list, keep) -> None:
+    """Write some days of the raw table at ``path`` again with the rows that ``keep`` leaves of them."""
+    rows = read_raw(spark, path, all_days=True)
+    kept = keep(rows.where(F.col("day").isin(days))).select(*rows.columns)
+    left = {r["day"] for r in kept.select("day").distinct().collect()}
+    (
+        kept.repartitionByRange("day", "event_type", "actor_id", "timestamp")
+        .sortWithinPartitions("day", "event_type", "actor_id", "timestamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .partitionBy("day")
+        .parquet(path)
+    )
+    for day in set(days) - left:  # a partition that loses every row is not among the written ones
+        spark.createDataFrame([], rows.drop("day").schema).write.mode("overwrite").parquet(f"{path}/day={day}")
+    refresh(spark, path)
+
+
 def refresh(spark: SparkSession, path: str) -> None:
     """Forget cached file listings of ``path`` after it was rewritten."""
     spark.catalog.refreshByPath(path)

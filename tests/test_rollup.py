@@ -113,3 +113,36 @@ def test_incremental_reads_only_days_loaded_in_the_window(spark, sf001):
     assert loader.arrival_days(spark, f"{out}/raw", t1, t1 + dt.timedelta(hours=1)).count() == 0
     pruned, _, _ = rollups.incremental(spark, f"{out}/rollup", raw, t1 - dt.timedelta(hours=1), t1, RUN, raw_path=f"{out}/raw")
     assert as_dict(pruned) == as_dict(R.daily_rollup(raw))
+
+
+def test_increments_over_an_imported_table_read_only_days_with_arrivals(spark):
+    """An import gets its load record from its rows; the window's days alone are scanned."""
+    from eventyard.plans import loader
+    from eventyard.sources.tables import read_raw, with_day, write_raw
+
+    out = run_dir(spark, "test-import-days")
+    t0 = dt.datetime(2024, 3, 30)
+    arrivals = [(t0 - dt.timedelta(days=d), t0 + dt.timedelta(hours=h), "a", "web") for d, h in ((0, 1), (3, 2), (5, 30), (9, -5), (12, 0))]
+    write_raw(with_day(raw_df(spark, arrivals)), f"{out}/raw")
+    loader.record_import(spark, f"{out}/raw")
+    until = t0 + dt.timedelta(days=1)
+    days = sorted(r["day"] for r in loader.arrival_days(spark, f"{out}/raw", t0, until).collect())
+    assert days == [dt.date(2024, 3, 27), dt.date(2024, 3, 30)]
+    raw = read_raw(spark, f"{out}/raw")
+    plan = loader.on_days(raw, days)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [day" in plan and "2024-03-27" not in plan.split("PartitionFilters")[0]
+    write_rollup(rollup_df(spark, []), f"{out}/rollup", touched_only=False)
+    rollup, touched, _ = rollups.incremental(spark, f"{out}/rollup", raw, t0, until, RUN, raw_path=f"{out}/raw")
+    assert touched == 2 and as_dict(rollup) == {(d, "a", "web"): 1 for d in days}
+
+
+def test_backfill_replaces_only_its_days(spark):
+    raw = raw_df(spark, [(dt.datetime(2024, 3, 30, h), dt.datetime(2024, 3, 31), "a", "web") for h in range(3)])
+    path = run_dir(spark, "test-backfill")
+    stored = [(D1, "a", "web", 9, RUN, None), (D1, "gone", "web", 4, RUN, None), (D2, "a", "web", 7, RUN, None)]
+    write_rollup(rollup_df(spark, stored), path, touched_only=False)
+    got = as_dict(rollups.backfill(spark, path, raw, "2024-03-29", "2024-03-30", retention_cutoff="2024-03-29", run_time=RUN))
+    assert got == {(D1, "a", "web"): 3, (D1, "gone", "web"): 4, (D2, "a", "web"): 7}
+    with pytest.raises(ValueError):
+        rollups.backfill(spark, path, raw, "2024-03-28", "2024-03-30", retention_cutoff="2024-03-29")
+    assert as_dict(rollups.backfill(spark, path, raw, "2024-03-31", "2024-03-30")) == got  # an empty range
