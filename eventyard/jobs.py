@@ -33,6 +33,7 @@ from eventyard.sources.tables import (
 )
 from eventyard.streaming import dedup as SD
 from eventyard.streaming import loader as SL
+from eventyard.streaming import profiles
 from eventyard.streaming import rollup as SR
 from eventyard.streaming.service import TelemetryService
 from eventyard.streaming.worker import Worker
@@ -634,6 +635,14 @@ def stream_late_events(spark, root):
     return SR.late_event_rollup(spark, SR.stream_raw(spark, source), f"{out}/rollup", f"{out}/checkpoint")
 
 
+def actor_profiles(spark, root):
+    """Stream every raw row into a new table of actor profiles; returns the profiles."""
+    out = run_dir(spark, "profiles")
+    stream = SR.stream_raw(spark, _raw_stream_source(spark, root, out))
+    profiles.start_profiles(spark, stream, f"{out}/profiles", f"{out}/checkpoint").awaitTermination()
+    return profiles.read_profiles(spark, f"{out}/profiles")
+
+
 def stream_dedup_events(spark, root):
     """Replay the exported raw rows in arrival order and drop redeliveries within a day."""
     out = run_dir(spark, "stream-dedup")
