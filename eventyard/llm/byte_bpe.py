@@ -213,8 +213,13 @@ def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes of a token id column, as ``binary``; null ids give no bytes."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load_encoder(ranks_path)
+        pieces = pa.array(load_encoder(ranks_path).vocabulary.tokens, pa.binary())
         for lists in batches:
-            yield pa.array([encoder.decode(i.values.to_pylist() if i.is_valid else []) for i in lists], pa.binary())
+            # Taking the tokens of all ids puts their bytes one after another; each text is a stretch of them.
+            taken = pieces.take(lists.flatten())
+            ends = np.frombuffer(taken.buffers()[1], "<i4")[: len(taken) + 1] if len(taken) else np.zeros(1, "<i4")
+            cuts = ends[np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0))])]
+            data = taken.buffers()[2] if len(taken) else pa.py_buffer(b"")
+            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(cuts.astype("<i4").tobytes()), data])
 
     return F.arrow_udf(run, "binary")(ids)
