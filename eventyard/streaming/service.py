@@ -28,6 +28,7 @@ class TelemetryService:
     requests_path: str
     root: str
     interval: str | None = None
+    rollup_interval: str = "60 seconds"
     max_events: int = MAX_EVENTS
     files_per_trigger: int = 1
 
@@ -53,6 +54,7 @@ class TelemetryService:
             f"{self.root}/rollup",
             f"{self.root}/checkpoints",
             interval=self.interval,
+            rollup_interval=self.rollup_interval,
             flushes_path=f"{self.root}/flushes",
             sole_loader=True,
         )

@@ -38,6 +38,7 @@ class Worker:
     rollup_path: str
     checkpoint_root: str
     interval: str | None = None
+    rollup_interval: str = "60 seconds"
     start_watermark: object = None
     flushes_path: str | None = None
     sole_loader: bool = False
@@ -71,7 +72,7 @@ class Worker:
             self.rollup_path,
             f"{self.checkpoint_root}/rollup",
             start_watermark=self.start_watermark,
-            interval="60 seconds" if self.interval else None,
+            interval=self.rollup_interval if self.interval else None,
         )
         if self.interval is None:
             self.keeper.awaitTermination()

@@ -92,7 +92,7 @@ def test_live_service_counts_what_arrives(spark):
     out = run_dir(spark, "test-service-live")
     requests = made_up_requests(spark, 12)
     write_request_files(requests.where("request_key < 5"), f"{out}/requests")
-    service = TelemetryService(spark, f"{out}/requests", f"{out}/tables", interval="1 second", files_per_trigger=10)
+    service = TelemetryService(spark, f"{out}/requests", f"{out}/tables", interval="1 second", rollup_interval="1 second", files_per_trigger=10)
     service.run()
     try:
         service.drain()
