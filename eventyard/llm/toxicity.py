@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventyard.llm.memo import Memo
 
 FEATURES = 1 << 18
+BLOCK = 1 << 20
 _find_sentences = re.compile(r"[^.!?\n]+").finditer
 _find_letters = re.compile(r"[^\W\d_]+").findall
 
@@ -84,24 +85,35 @@ def fit(
     L1 penalty (``sparse``) keeps only the weights that the labels need.
     """
     count = len(features)
-    flat = np.frombuffer(b"".join(features), "<i4")
-    ends = flat == -1
-    document = np.repeat(np.arange(count), [int((np.frombuffer(f, "<i4") == -1).sum()) for f in features])
-    sentence = (np.cumsum(ends) - ends)[~ends].astype("int32")
-    flat = flat[~ends]
-    seen = np.unique(document[sentence] * np.int64(FEATURES) + flat) % FEATURES
-    often = np.bincount(seen, minlength=FEATURES)[flat] >= least
-    flat, sentence = flat[often], sentence[often]
+    seen, sizes = np.zeros(FEATURES, "int64"), np.zeros(count, "int64")
+    for i, text in enumerate(features):
+        found = np.frombuffer(text, "<i4")
+        sizes[i] = (found == -1).sum()
+        seen[np.unique(found[found >= 0])] += 1
+    document, before = np.repeat(np.arange(count), sizes), np.cumsum(sizes) - sizes
+    kept, places = [np.zeros(0, "<i4")], [np.zeros(0, "int32")]
+    for first, text in zip(before, features):
+        found = np.frombuffer(text, "<i4")
+        often = (found >= 0) & (seen[found] >= least)
+        kept.append(found[often])
+        places.append((first + np.cumsum(found == -1))[often].astype("int32"))
+    flat, sentence = np.concatenate(kept), np.concatenate(places)
+    del kept, places
+    # Sums over all features are made block by block, for numpy makes wider copies of what it sums.
+    blocks = [slice(at, at + BLOCK) for at in range(0, len(flat), BLOCK)]
     share, toxic = (shares / shares.sum())[document], labels[document] == 1
     # The last parameter is the bias.
     params, mean, square = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     params[-1] = -5.0
     for n in range(1, rounds + 1 if len(document) else 1):
-        odds = params[-1] + np.bincount(sentence, params[flat], minlength=len(document))
+        odds = np.full(len(document), params[-1])
+        for b in blocks:
+            first, last = sentence[b][0], sentence[b][-1]
+            odds[first : last + 1] += np.bincount(sentence[b] - first, params[flat[b]], minlength=last - first + 1)
         clean = np.bincount(document, np.logaddexp(0, odds), minlength=count)[document]
         p = np.exp(-np.logaddexp(0, -odds))
         slope = share * np.where(toxic, -p / np.expm1(np.clip(clean, 1e-9, 500)), p)
-        gradient = np.append(np.bincount(flat, slope[sentence], minlength=FEATURES), slope.sum())
+        gradient = np.append(sum((np.bincount(flat[b], slope[sentence[b]], minlength=FEATURES) for b in blocks), np.zeros(FEATURES)), slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         rate = step / (np.sqrt(square / (1 - 0.99**n)) + 1e-5)
         params -= rate * mean / (1 - 0.9**n)
@@ -127,7 +139,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     y = np.array([row["label"] for row in found], "int64")
     seen = np.maximum(np.bincount(y, minlength=2), 1)
     each = np.array([totals.get(0, 0) / seen[0], totals.get(1, 0) / seen[1]])
-    return fit([bytes(row["features"]) for row in found], y, each[y])
+    return fit([row["features"] for row in found], y, each[y])
 
 
 def score(spark: SparkSession, text: Column, model: Model) -> Column:
