@@ -7,7 +7,6 @@ commits, after all reads of the old days are done, so a job may read and rewrite
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventyard.operators import rollup as R
 from eventyard.plans.loader import arrival_days, now_utc, on_days
