@@ -9,6 +9,7 @@ again, for as long as that saves sequences.
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
 import zlib
@@ -136,14 +137,13 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, used
 
 
-def pack(
-    items: DataFrame, keys: list[str], length: str = "length", capacity: int = 2048, group_size: int = 50_000, rounds: int = 3
-) -> DataFrame:
+def pack(items: DataFrame, keys: list[str], length: str = "length", capacity: int = 2048, group_size: int = 50_000) -> DataFrame:
     """Place items into as few sequences of ``capacity`` tokens as it can.
 
     Returns ``keys``, ``length``, ``sequence_id`` (any unique numbers) and ``offset`` (gapless from 0).
     Lengths are 1 to ``capacity``; items of null length are left out. Repeated keys are items of their
-    own. No items give no rows. ``group_size`` bounds what one task packs, not what is packed.
+    own. No items give no rows. ``group_size`` bounds what one task packs, not what is packed. Repacking
+    ends with the first round that saves no sequence.
     """
     root = run_dir(items.sparkSession, "packing")
     items = items.select(*keys, F.col(length).cast("long").alias("length")).where("length is not null")
@@ -169,7 +169,7 @@ def pack(
     open_rows, first = stored(pack_all(items, 0, groups, 0), f"{root}/0"), groups
     done = open_rows.where("sequences <= least")
     open_rows = open_rows.where("sequences > least")
-    for salt in range(1, rounds + 1):
+    for salt in itertools.count(1):
         groups, before, count = sequences(open_rows)
         if groups < 2:
             break
