@@ -45,9 +45,9 @@ def _bucket(word: Column) -> Column:
 
 
 def earlier_matches(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs of word sets that may be similar: the later one's id, and where both stand (later, earlier).
+    """Pairs of word sets that may be similar, by their numbers (later, earlier).
 
-    Rows of both are a set's words of the prefix, one each: (id, n, bits, first, place, word). Places count
+    Rows of both are a set's words of the prefix, one each: (set, n, bits, place, word). Places count
     from 0, so a word and all after it are what two sets can share at most if they share none before.
     """
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
@@ -55,8 +55,8 @@ def earlier_matches(later: DataFrame, earlier: DataFrame, percent: int) -> DataF
     room = F.least(x("n") - x("place"), y("n") - y("place"))
     differing = F.bit_count(x("bits").bitwiseXOR(y("bits")))
     possible = (room >= needed) & (F.least(x("n"), y("n")) >= needed) & (differing <= x("n") + y("n") - 2 * needed)
-    found = later.alias("x").join(earlier.alias("y"), "word").where((x("first") > y("first")) & possible)
-    return found.select(x("id").alias("id"), x("first").alias("later"), y("first").alias("earlier")).distinct()
+    found = later.alias("x").join(earlier.alias("y"), "word").where((x("set") > y("set")) & possible)
+    return found.select(x("set").alias("later"), y("set").alias("earlier")).distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -73,12 +73,12 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     # How often words occur, by groups of words: a table of fixed size for all tasks.
     words = texts.select(F.explode_outer(_split_words(F.col("text"))).alias("word")).where("word <> ''")
     counted = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
-    common = [0] * BUCKETS
+    common = [0] * BUCKETS  # shifted to the upper half of a number
     for row in counted:
-        common[row["bucket"]] = min(row["count"], 2**31 - 1)
-    table = F.from_json(F.lit(json.dumps(common)), "array<int>")
+        common[row["bucket"]] = min(row["count"], 2**31 - 1) << 32
+    table = F.from_json(F.lit(json.dumps(common)), "array<bigint>")
     # One number for each word: its frequency above the lower half of its hash. Numbers sort by rarity.
-    ranked = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(table, _bucket(w).cast("int")).cast("long"), 32).bitwiseOR(w.bitwiseAND(0xFFFFFFFF))))
+    ranked = F.sort_array(F.transform("words", lambda w: F.get(table, _bucket(w).cast("int")).bitwiseOR(w.bitwiseAND(0xFFFFFFFF))))
     hashed = split.select(*LINE, once(word_hashes(F.col("content"))).alias("words")).where(F.size("words") > 0)
     lines = hashed.select(*LINE, F.size("words").alias("n"), F.get("words", F.lit(0)).alias("one"), once(ranked).alias("words"))
     # A number keeps half of its word's hash, too little to tell lines of a single word apart.
@@ -87,37 +87,41 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     lines = stored(lines, f"{root}/lines")
 
     sets = lines.groupBy("id").agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("bits").alias("bits"), F.first("prefix").alias("prefix"))
-    sets = stored(sets, f"{root}/sets")
+    # Sets are numbered in the order of their first lines, so one number tells which of two is earlier.
+    sets = stored(sets.orderBy("first").withColumn("set", F.monotonically_increasing_id()), f"{root}/sets")
     # A set of few words is only like its equals, which share its id; the others meet in the joins.
-    offers = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent).select("id", "n", "bits", "first", "copies", F.posexplode("prefix").alias("place", "word"))
+    large = sets.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
+    offers = large.select("set", "n", "bits", F.posexplode("prefix").alias("place", "word"))
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """Ids of the later sets whose words are similar; the lines come from their documents again.
+        """The later sets whose words are similar; the lines come from their documents again.
 
         What the documents are joined with is written first, so its size is known and a small table spares
         the texts their shuffle.
         """
         pairs = stored(pairs, f"{root}/{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("p")).groupBy("p.key", "p.version").agg(F.collect_set("p.line").alias("lines"))
-        parts = texts.join(stored(wanted, f"{root}/{name}-wanted"), ["key", "version"]).select("key", "version", "lines", once(F.split("text", "\n", -1)).alias("parts"))
-        content = parts.select("key", "version", F.explode("lines").alias("line"), "parts").select(F.struct(*LINE).alias("first"), word_hashes(F.get("parts", F.col("line"))).alias("words"))
-        content = stored(content.dropDuplicates(["first"]), f"{root}/{name}-content")
+        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("set")).distinct().join(sets.select("set", "first"), "set")
+        wanted = wanted.groupBy("first.key", "first.version").agg(F.collect_list(F.struct("set", "first.line")).alias("lines"))
+        parts = texts.join(stored(wanted, f"{root}/{name}-wanted"), ["key", "version"]).select("lines", once(F.split("text", "\n", -1)).alias("parts"))
+        content = parts.select(F.explode("lines").alias("l"), "parts").select("l.set", word_hashes(F.get("parts", F.col("l.line"))).alias("words"))
+        content = stored(content.dropDuplicates(["set"]), f"{root}/{name}-content")
         for s in ("later", "earlier"):
-            pairs = pairs.join(content.select(F.col("first").alias(s), F.col("words").alias(f"{s}_words")), s)
+            pairs = pairs.join(content.select(F.col("set").alias(s), F.col("words").alias(f"{s}_words")), s)
         shared = F.size(F.array_intersect("later_words", "earlier_words"))
         alike = pairs.where(shared * 100 >= (F.size("later_words") + F.size("earlier_words") - shared) * percent)
-        return stored(alike.select("id").distinct(), f"{root}/{name}")
+        return stored(alike.select(F.col("later").alias("set")).distinct(), f"{root}/{name}")
 
     # One earlier match is enough to remove a line. Most lines of a large group are like its earliest or its
     # most copied one, so each word's sets meet these two first; only what is left meets all of the others.
-    one = F.struct("id", "n", "bits", "first", "place")
-    leaders = offers.groupBy("word").agg(F.count("*").alias("members"), F.min_by(one, "first").alias("x1"), F.max_by(one, F.struct("copies", "id")).alias("x2"))
+    one = F.struct("set", "n", "bits", "place")
+    copied = large.select("set", "n", "bits", "copies", F.posexplode("prefix").alias("place", "word"))
+    leaders = copied.groupBy("word").agg(F.count("*").alias("members"), F.min(one).alias("x1"), F.max_by(one, F.struct("copies", "set")).alias("x2"))
     leaders = leaders.where("members > 1").select("word", F.explode(F.array_distinct(F.array("x1", "x2"))).alias("x")).select("word", "x.*")
-    led = confirmed(earlier_matches(offers, leaders, percent), "led")
-    others = confirmed(earlier_matches(offers.join(led, "id", "left_anti"), offers, percent), "others")
+    led = confirmed(earlier_matches(offers, stored(leaders, f"{root}/leaders"), percent), "led")
+    others = confirmed(earlier_matches(offers.join(led, "set", "left_anti"), offers, percent), "others")
     later = led.unionByName(others).withColumn("later", F.lit(True))
 
-    marked = sets.join(later, "id", "left").where("later or copies > 1").select("id", "first", F.coalesce("later", F.lit(False)).alias("later"))
+    marked = sets.join(later, "set", "left").where("later or copies > 1").select("id", "first", F.coalesce("later", F.lit(False)).alias("later"))
     gone = lines.select("id", *LINE).join(marked, "id").where(F.col("later") | (F.struct(*LINE) != F.col("first")))
     gone = stored(gone.groupBy("key", "version").agg(F.collect_set("line").alias("gone")), f"{root}/gone")
     columns = [c for c in documents.columns if c != "n_removed"]
