@@ -113,8 +113,10 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
 
     # One earlier match is enough to remove a line. Most lines of a large group are like its earliest or its
     # most copied one, so each word's sets meet these two first; only what is left meets all of the others.
+    # The first words of a leader do here: sets of its size or more share one of them if they are similar.
     one = F.struct("set", "n", "bits", "place")
-    copied = large.select("set", "n", "bits", "copies", F.posexplode("prefix").alias("place", "word"))
+    first_words = (F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1).cast("int")
+    copied = large.select("set", "n", "bits", "copies", F.posexplode(F.slice("prefix", 1, first_words)).alias("place", "word"))
     leaders = copied.groupBy("word").agg(F.count("*").alias("members"), F.min(one).alias("x1"), F.max_by(one, F.struct("copies", "set")).alias("x2"))
     leaders = leaders.where("members > 1").select("word", F.explode(F.array_distinct(F.array("x1", "x2"))).alias("x")).select("word", "x.*")
     led = confirmed(earlier_matches(offers, stored(leaders, f"{root}/leaders"), percent), "led")
