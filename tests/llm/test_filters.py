@@ -208,3 +208,18 @@ def test_short_lines_equal_brute_force(spark):
     expected = {i for i in range(len(sets)) if sets[i] and any(share(sets[i], sets[j]) >= 0.8 for j in range(i) if sets[j])}
     assert any(len(sets[i]) < 5 for i in expected)
     assert {r["doc_id"] for r in found.where("n_removed > 0").collect()} == expected
+
+
+def test_large_unlike_lines_are_told_apart_by_their_parities(spark):
+    """Parities drop pairs of long lines before their words are compared, but never a similar pair."""
+    sets = spark.range(200).select("id", F.expr("transform(sequence(1, 150), i -> xxhash64(id, i))").alias("words"))
+    changed = F.expr("concat(slice(words, 1, 135), transform(sequence(1, 15), i -> xxhash64(id, -i)))")  # 135 of 165 are shared
+    pairs = sets.withColumn("similar", changed).withColumn("unlike", F.expr("transform(words, w -> xxhash64(w))"))
+
+    def differing(other):
+        both = F.arrays_zip(line_dedup.fine_parities(F.col("words")).alias("a"), line_dedup.fine_parities(F.col(other)).alias("b"))
+        return F.aggregate(both, F.lit(0), lambda n, x: n + F.bit_count(x["a"].bitwiseXOR(x["b"])))
+
+    most = line_dedup.most_different(F.lit(300), 80)
+    got = pairs.select((differing("similar") <= most).alias("similar"), (differing("unlike") <= most).alias("unlike")).distinct().collect()
+    assert [tuple(r) for r in got] == [(True, False)]
