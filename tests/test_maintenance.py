@@ -75,3 +75,15 @@ def test_arrival_lag_profile_matches_exact_counts(spark, sf001):
         assert abs(g["max_lag_s"] - a.max()) < 1e-6
         rank = (a <= g["p50_lag_s"]).mean()
         assert abs(rank - 0.5) <= 0.05 or len(a) < 20
+
+
+def test_a_larger_copy_has_no_more_files_per_day(spark, tmp_path):
+    """The files of a loader-style copy are bounded by its days, however many rows these hold."""
+    rows = spark.range(500_000).selectExpr(
+        "id", "'t' AS event_type", "'a' AS actor_id", "'web' AS source", "timestamp'2024-03-01' + make_interval(0, 0, 0, int(id % 2)) AS timestamp",
+        "'{}' AS attributes", "timestamp'2024-03-03' AS ingested_at", "string(id) AS message_id", "id div 500 AS batch_id",
+    )
+    rows.write.parquet(f"{tmp_path}/events_raw.parquet")
+    path = jobs._loaded_copy(spark, str(tmp_path), f"{run_dir(spark, 'test-copy')}/raw")
+    assert read_raw(spark, path).count() == 500_000
+    assert all(2 <= n <= jobs.FLUSH_GROUPS for n in files_by_day(spark, path).values())
