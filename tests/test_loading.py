@@ -11,6 +11,7 @@ from eventyard.operators import monitoring
 from eventyard.operators import rollup as R
 from eventyard.plans import loader, maintenance
 from eventyard.session import run_dir
+from eventyard.sources.event_log import append_messages
 from eventyard.sources.tables import read_raw, read_rollup, stage_rollup, with_day, write_raw
 from eventyard.streaming import loader as SL
 from eventyard.streaming import rollup as SR
@@ -152,6 +153,17 @@ def test_loader_batches_hold_at_most_500_messages(spark, sf001):
     assert wrong.count() == 0
 
 
+def test_a_small_micro_batch_takes_few_jobs(spark):
+    """Its time is mostly that of its jobs: two to count its rows, one each for raw rows, load record and dead letters."""
+    out = run_dir(spark, "test-batch-jobs")
+    append_messages(made_up_log(spark), f"{out}/event_log", max_messages=1)
+    query = SL.start_loader(spark, f"{out}/event_log", f"{out}/raw", f"{out}/dead", f"{out}/ckpt")
+    query.awaitTermination()
+    batches = made_up_log(spark).count()
+    first = 12  # looks up what a stopped run may have stored
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= first + 4 * batches
+
+
 def test_stream_dedup_keeps_first_arrival_within_a_day(spark, sf001):
     got = jobs.stream_dedup_events(spark, sf001)
     raw = jobs._t(spark, sf001, "events_raw")
