@@ -164,6 +164,13 @@ def test_a_small_micro_batch_takes_few_jobs(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= first + 4 * batches
 
 
+def test_raw_files_are_compressed_well(spark):
+    out = run_dir(spark, "test-raw-files")
+    loader.raw_append(spark, made_up_log(spark), f"{out}/raw")
+    files = read_raw(spark, f"{out}/raw").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_stream_dedup_keeps_first_arrival_within_a_day(spark, sf001):
     got = jobs.stream_dedup_events(spark, sf001)
     raw = jobs._t(spark, sf001, "events_raw")
