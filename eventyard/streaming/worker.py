@@ -3,7 +3,8 @@
 Two streaming queries share the session: the log loader writes the raw table, and the rollup
 keeper reads the raw table's new files as a stream. A coverage report of the expected days is
 computed after each run. With ``interval`` the queries run until ``stop()``; without it they
-drain what is available and the call returns.
+drain what is available and the call returns. A micro-batch takes all that waits in the log, up to a
+million messages, so the time to catch up follows the messages, not their segments.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ def finish(query) -> None:
         query.stop()
 
 
+# Log segments that one micro-batch takes at most: a million messages, if each segment is full.
+SEGMENTS_AT_ONCE = 2000
+
+
 @dataclass
 class Worker:
     spark: SparkSession
@@ -44,6 +49,7 @@ class Worker:
     sole_loader: bool = False
     pending: DataFrame | None = None
     acks_path: str | None = None
+    files_per_trigger: int = SEGMENTS_AT_ONCE
 
     def run(self) -> None:
         """Settle ``pending`` messages if given, then drain (or, with ``interval``, start) the loader and the
@@ -60,6 +66,7 @@ class Worker:
             self.raw_path,
             self.dead_path,
             f"{self.checkpoint_root}/loader",
+            files_per_trigger=self.files_per_trigger,
             interval=self.interval,
             loaded_elsewhere=not self.sole_loader,
             flushes_path=self.flushes_path,

@@ -15,6 +15,7 @@ from eventyard.sources.event_log import append_messages
 from eventyard.sources.tables import read_raw, read_rollup, stage_rollup, with_day, write_raw
 from eventyard.streaming import loader as SL
 from eventyard.streaming import rollup as SR
+from eventyard.streaming.worker import Worker
 
 
 def made_up_log(spark):
@@ -153,6 +154,22 @@ def test_loader_batches_hold_at_most_500_messages(spark, sf001):
     assert wrong.count() == 0
 
 
+@pytest.mark.parametrize("small", [SL.SMALL_BATCH, 0])
+def test_a_worker_catches_up_with_many_segments_at_once(spark, monkeypatch, small):
+    """Seven waiting segments make one micro-batch, whether one task or all of them write it."""
+    monkeypatch.setattr(SL, "SMALL_BATCH", small)
+    out = run_dir(spark, "test-catch-up")
+    append_messages(made_up_log(spark), f"{out}/event_log", max_messages=1)
+    tables = [f"{out}/{name}" for name in ("event_log", "raw", "dead", "rollup", "ckpt")]
+    Worker(spark, *tables, flushes_path=f"{out}/flushes").run()
+    assert [r["rows"] for r in loader.read_flushes(spark, f"{out}/flushes").collect()] == [2]
+    rows = read_raw(spark, f"{out}/raw").orderBy("id").collect()
+    assert [(r["id"] % loader.ID_SPAN, r["message_id"]) for r in rows] == [(0, "1709251200000-0"), (1, "1709251200000-1")]
+    dead = [r["_original_id"] for r in loader.read_dead(spark, f"{out}/dead").collect()]
+    assert sorted(dead) == [f"170925120000{i}-0" for i in range(1, 6)]
+    assert [r["count"] for r in read_rollup(spark, f"{out}/rollup").collect()] == [2]
+
+
 def test_a_small_micro_batch_takes_few_jobs(spark):
     """Its time is mostly that of its jobs: two to count its rows, one each for raw rows, load record and dead letters."""
     out = run_dir(spark, "test-batch-jobs")
