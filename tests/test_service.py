@@ -102,3 +102,14 @@ def test_live_service_counts_what_arrives(spark):
     finally:
         service.stop()
     assert by_key(service.rollup()) == expected(requests)
+
+
+def test_the_log_is_loaded_in_one_micro_batch(spark):
+    """However many segments the intake has written, they are loaded together."""
+    out = run_dir(spark, "test-service-load")
+    requests = made_up_requests(spark, 6)
+    write_request_files(requests, f"{out}/requests", lines_per_file=1)
+    service = TelemetryService(spark, f"{out}/requests", f"{out}/tables")
+    service.run()
+    check_tables(service, requests)
+    assert service.raw().select("batch_id").distinct().count() == 1
