@@ -13,6 +13,8 @@ from eventyard.functions.ordering import values_at_ranks
 from eventyard.plans.loader import exists
 from eventyard.sources.tables import RETENTION, ROWS_PER_FILE, read_raw, refresh
 
+ROWS_PER_TASK = 100_000  # fewer rows are not worth a task
+
 
 def flat_table_copy(spark: SparkSession, raw: DataFrame, target: str, n: int = 100_000) -> DataFrame:
     """Copy the ``n`` rows with the smallest id into an unpartitioned table, unless it already
@@ -40,7 +42,8 @@ def cluster_raw_table(spark: SparkSession, raw_path: str, as_of) -> DataFrame:
     closed = read_raw(spark, raw_path).where(F.col("day") < F.lit(cutoff))
     rows = closed.count()
     if rows:
-        parts = max(1, math.ceil(rows / ROWS_PER_FILE))
+        # A table of few files still keeps all cores busy.
+        parts = max(math.ceil(rows / ROWS_PER_FILE), min(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)))
         (
             closed.repartitionByRange(parts, "day", "event_type", "actor_id", "timestamp")
             .sortWithinPartitions("day", "event_type", "actor_id", "timestamp")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventyard import jobs
 from eventyard.plans import maintenance
 from eventyard.session import run_dir
-from eventyard.sources.tables import count_files, read_raw
+from eventyard.sources.tables import count_files, read_raw, with_day, write_raw
 
 
 def files_by_day(spark, path):
@@ -87,3 +87,12 @@ def test_a_larger_copy_has_no_more_files_per_day(spark, tmp_path):
     path = jobs._loaded_copy(spark, str(tmp_path), f"{run_dir(spark, 'test-copy')}/raw")
     assert read_raw(spark, path).count() == 500_000
     assert all(2 <= n <= jobs.FLUSH_GROUPS for n in files_by_day(spark, path).values())
+
+
+def test_clustering_keeps_all_cores_busy(spark):
+    """A table too small for several full files is still written by more than one task."""
+    path = f"{run_dir(spark, 'test-cores')}/raw"
+    rows = spark.range(400_000).selectExpr("id", "string(id % 7) AS event_type", "string(id % 1000) AS actor_id", "timestamp_seconds(1709251200 + id % 3600) AS timestamp")
+    write_raw(with_day(rows), path)
+    assert maintenance.cluster_raw_table(spark, path, "2024-03-31").count() == 400_000
+    assert set(files_by_day(spark, path).values()) == {4}
