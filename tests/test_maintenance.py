@@ -89,6 +89,19 @@ def test_a_larger_copy_has_no_more_files_per_day(spark, tmp_path):
     assert all(2 <= n <= jobs.FLUSH_GROUPS for n in files_by_day(spark, path).values())
 
 
+def test_days_of_few_rows_have_few_files(spark, tmp_path):
+    """Days with a hundred rows, as wrong clocks leave them, cost a copy two files each and not sixteen."""
+    rows = spark.range(400_000).selectExpr(
+        "id", "'t' AS event_type", "'a' AS actor_id", "'web' AS source", "timestamp'2020-03-01' + make_interval(0, int(if(id < 400, id % 4, 9))) AS timestamp",
+        "'{}' AS attributes", "timestamp'2024-03-03' AS ingested_at", "string(id) AS message_id", "id AS batch_id",
+    )
+    rows.write.parquet(f"{tmp_path}/events_raw.parquet")
+    path = jobs._loaded_copy(spark, str(tmp_path), f"{run_dir(spark, 'test-few')}/raw")
+    assert read_raw(spark, path).count() == 400_000
+    *few, busy = (n for _, n in sorted(files_by_day(spark, path).items()))
+    assert len(few) == 4 and max(few) <= 2 < busy
+
+
 def test_clustering_keeps_all_cores_busy(spark):
     """A table too small for several full files is still written by more than one task."""
     path = f"{run_dir(spark, 'test-cores')}/raw"
