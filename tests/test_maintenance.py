@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventyard import jobs
 from eventyard.plans import maintenance
 from eventyard.session import run_dir
+from eventyard.sources import tables
 from eventyard.sources.tables import count_files, read_raw, with_day, write_raw
 
 
@@ -109,3 +110,16 @@ def test_clustering_keeps_all_cores_busy(spark):
     write_raw(with_day(rows), path)
     assert maintenance.cluster_raw_table(spark, path, "2024-03-31").count() == 400_000
     assert set(files_by_day(spark, path).values()) == {4}
+
+
+def test_a_larger_table_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 4000, 1, 4).selectExpr(
+        "id", "'api_call' AS event_type", "concat('u', id) AS actor_id", "'web' AS source", "timestamp_seconds(1709251200 + id) AS timestamp",
+        "'{}' AS attributes", "timestamp_seconds(1709251200 + id) AS ingested_at", "CAST(NULL AS STRING) AS message_id", "1L AS batch_id",
+    )
+    rows.write.parquet(f"{tmp_path}/events_raw.parquet")
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", 200)
+    staged = tables.stage_raw(spark, str(tmp_path))
+    # All rows are of one day, so each task that sorted some of them left one file.
+    assert tables.count_files(spark, staged) == 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tables.read_raw(spark, staged).select("id").distinct().count() == 4000
