@@ -24,7 +24,8 @@ def double_loads(raw: DataFrame) -> DataFrame:
     """Raw rows whose message an earlier row (by id) already holds; rows without a message id never count."""
     loaded = raw.where(F.col("message_id").isNotNull())
     first = loaded.groupBy("message_id").agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_loads")).where("_loads > 1")
-    return loaded.join(first, "message_id").where(F.col("id") > F.col("_first")).drop("_first", "_loads")
+    # Few messages are loaded more than once. Written first, they are known to be few, and the rows need no shuffle.
+    return loaded.join(written(first), "message_id").where(F.col("id") > F.col("_first")).drop("_first", "_loads")
 
 
 def corrections(removed: DataFrame, rollup: DataFrame) -> DataFrame:
