@@ -57,7 +57,7 @@ def start_intake(
             run["length"] = read_log(spark, log_path).count() - (queued - new.count())
         write_segments(new, log_path)
         length = spark.createDataFrame([(run["length"],)], "n BIGINT")
-        write_receipts(receipts(batch, length, "queue", max_events, checked), receipts_path, look_up=may_be_repeat)
+        write_receipts(receipts(batch, length, "queue", max_events, checked, bounded=True), receipts_path, look_up=may_be_repeat)
         run["length"] += queued
         messages.unpersist()
         checked.unpersist()

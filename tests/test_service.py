@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventyard import schemas
+from eventyard.functions import ordering
 from eventyard.operators.bulk import accepted_events, validate_requests
 from eventyard.session import run_dir
 from eventyard.sources.event_log import read_log
@@ -113,3 +114,11 @@ def test_the_log_is_loaded_in_one_micro_batch(spark):
     service.run()
     check_tables(service, requests)
     assert service.raw().select("batch_id").distinct().count() == 1
+
+
+def test_receipts_of_a_micro_batch_need_no_ranges(spark, monkeypatch):
+    out, ranges, real = run_dir(spark, "test-receipts"), [], ordering.range_number
+    monkeypatch.setattr(ordering, "range_number", lambda df, lead, n: ranges.append(n) or real(df, lead, n))
+    write_request_files(made_up_requests(spark), f"{out}/requests")
+    intake.start_intake(spark, f"{out}/requests", f"{out}/log", f"{out}/receipts", f"{out}/checkpoint").awaitTermination()
+    assert ranges and set(ranges) == {1}
